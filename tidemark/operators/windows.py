@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import ColumnOrName, col
+from tidemark.session import ship_package
 from tidemark.spec import SeriesSpec
 
 
@@ -91,4 +92,5 @@ def with_ema(
             pdf[name] = ema_values(pdf[src], span)
         return pdf
 
+    ship_package(df.sparkSession)
     return df.groupBy(*spec.keys).applyInPandas(run, schema=out_schema)

@@ -14,6 +14,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -51,3 +52,26 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder, for written intermediate tables and stream state."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, *parts)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Grouped pandas functions refer to helpers of this package; on a cluster the package is
+    normally installed on executors or passed with ``--py-files``.  When workers cannot be
+    assumed to have it, a zip of the package is added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tidemark-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "tidemark"), "zip", os.path.dirname(pkg_dir), "tidemark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

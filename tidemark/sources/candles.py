@@ -49,42 +49,67 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_INTEGRAL_TYPES) | t.startswith("DECIMAL")
 
 
-def classify(landed: DataFrame) -> DataFrame:
-    """Parse every landed row once and attach ``reason`` (NULL for a valid candle object).
+def _date_of(kst: Column) -> Column:
+    """The date in the first ten characters of a ``YYYY-MM-DDTHH:MM:SS`` text, NULL if invalid."""
+    return F.to_date(F.try_to_timestamp(F.substring(kst, 1, 10), F.lit("yyyy-MM-dd")))
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``body(x)`` with ``x`` bound to ``value`` once per row.
 
-    Reasons, first that applies: ``http_error`` (status not 200), ``unparsable`` (not a JSON
-    object), ``missing_field`` (a required field absent or null), ``bad_type`` (a required field of
-    another JSON type, e.g. a number sent as text, or a date that is not ``YYYY-MM-DD``).
-    Valid rows also carry market, date_kst and the six price columns.
+    Filters are pushed below projections by substituting column aliases, which would re-parse
+    the payload once per reference; binding through a one-element ``transform`` keeps it to one
+    parse wherever the expression ends up.
     """
-    v = F.try_parse_json("payload")
-    parsed = landed.withColumn("_v", v)
-    vv = F.col("_v")
-    types = {name: _field_type(vv, name) for name in STRING_FIELDS + tuple(n for n, _ in NUMBER_FIELDS)}
-    missing = None
-    for t in types.values():
-        m = t.isNull() | (t == "VOID")
-        missing = m if missing is None else (missing | m)
-    bad = None
-    for name in STRING_FIELDS:
-        b = types[name] != "STRING"
-        bad = b if bad is None else (bad | b)
-    for name, _ in NUMBER_FIELDS:
-        bad = bad | ~_is_number(types[name])
-    kst = F.try_variant_get(vv, "$.candle_date_time_kst", "string")
-    date_kst = F.to_date(F.try_to_timestamp(F.substring(kst, 1, 10), F.lit("yyyy-MM-dd")))
-    bad = bad | date_kst.isNull()
-    reason = (
-        F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(vv.isNull() | ~F.schema_of_variant(vv).startswith("OBJECT"), F.lit("unparsable"))
-        .when(missing, F.lit("missing_field"))
-        .when(bad, F.lit("bad_type"))
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _reason_of_object(v: Column) -> Column:
+    names = STRING_FIELDS + tuple(n for n, _ in NUMBER_FIELDS)
+    types = F.struct(
+        *[_field_type(v, n).alias(n) for n in names],
+        _date_of(F.try_variant_get(v, "$.candle_date_time_kst", "string")).isNotNull().alias("_date_ok"),
+    )
+
+    def decide(t: Column) -> Column:
+        missing = None
+        for n in names:
+            m = t[n].isNull() | (t[n] == "VOID")
+            missing = m if missing is None else (missing | m)
+        bad = ~t["_date_ok"]
+        for n in STRING_FIELDS:
+            bad = bad | (t[n] != "STRING")
+        for n, _ in NUMBER_FIELDS:
+            bad = bad | ~_is_number(t[n])
+        return F.when(missing, F.lit("missing_field")).when(bad, F.lit("bad_type"))
+
+    return (
+        F.when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("unparsable"))
+        .otherwise(_let(types, decide))
     )
+
+
+def rejection_reason(payload: Column, http_status: Column) -> Column:
+    """Why a landed row is not a valid candle object, or NULL when it is.
+
+    First that applies: ``http_error`` (status not 200), ``unparsable`` (not a JSON object),
+    ``missing_field`` (a required field absent or null), ``bad_type`` (a required field of another
+    JSON type, e.g. a number sent as text, or a date that is not ``YYYY-MM-DD``).
+    """
+    return F.when(http_status != 200, F.lit("http_error")).otherwise(_let(F.try_parse_json(payload), _reason_of_object))
+
+
+def classify(landed: DataFrame) -> DataFrame:
+    """Attach ``reason`` (NULL for a valid candle object) and, for valid rows, market, date_kst and
+    the six price columns.  The payload is parsed once per row."""
+    parsed = landed.withColumn("_v", F.try_parse_json("payload"))
+    vv = F.col("_v")
+    reason = F.when(F.col("http_status") != 200, F.lit("http_error")).otherwise(_reason_of_object(vv))
     out = parsed.select(
         "*",
         reason.alias("reason"),
         F.try_variant_get(vv, "$.market", "string").alias("market"),
-        date_kst.alias("date_kst"),
+        _date_of(F.try_variant_get(vv, "$.candle_date_time_kst", "string")).alias("date_kst"),
         *[F.try_variant_get(vv, f"$.{name}", "double").alias(colname) for name, colname in NUMBER_FIELDS],
     )
     return out.drop("_v")
@@ -96,28 +121,35 @@ def number_days(candles: DataFrame, keys: tuple[str, ...] = ("market",), order:
     return candles.withColumn("date_id", (F.row_number().over(w) - 1).cast("long"))
 
 
-def latest_fetch(valid: DataFrame) -> DataFrame:
-    """One row per (market, date_kst): latest fetched_at, then larger page_id, then smaller position."""
+def latest_fetch(classified: DataFrame) -> DataFrame:
+    """One row per (market, date_kst) among valid rows: latest fetched_at, then larger page_id,
+    then smaller position.
+
+    Invalid rows take part as NULL inside the aggregate instead of being filtered out first, so
+    no filter is pushed into the parsing projection.
+    """
+    valid = F.col("reason").isNull()
     pick = F.max(
-        F.struct(
+        F.when(valid, F.struct(
             F.col("fetched_at"),
             F.col("page_id"),
             (-F.col("position")).alias("neg_position"),
             *[F.col(c) for c in PRICE_COLUMNS],
-        )
+        ))
     ).alias("best")
-    return valid.groupBy("market", "date_kst").agg(pick).select("market", "date_kst", *[F.col("best." + c).alias(c) for c in PRICE_COLUMNS])
+    best = classified.groupBy("market", "date_kst").agg(pick).filter(F.col("best").isNotNull())
+    return best.select("market", "date_kst", *[F.col("best." + c).alias(c) for c in PRICE_COLUMNS])
 
 
 def ingest(landed: DataFrame) -> DataFrame:
     """Clean daily candle table: market, date_kst, open, high, low, close, volume, value, date_id."""
-    valid = classify(landed).filter(F.col("reason").isNull())
-    return number_days(latest_fetch(valid)).select(*CANDLE_COLUMNS)
+    return number_days(latest_fetch(classify(landed))).select(*CANDLE_COLUMNS)
 
 
 def quarantine(landed: DataFrame) -> DataFrame:
     """Rejected landed rows with their reason; exact repeated rows appear once."""
-    rejected = classify(landed).filter(F.col("reason").isNotNull())
+    with_reason = landed.withColumn("reason", rejection_reason(F.col("payload"), F.col("http_status")))
+    rejected = with_reason.filter(F.col("reason").isNotNull())
     return rejected.select(*QUARANTINE_COLUMNS).dropDuplicates(["page_id", "position"])
 
 
