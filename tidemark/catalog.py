@@ -241,3 +241,73 @@ def allocation_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def align_scoring_columns(spark: SparkSession, base: str) -> DataFrame:
     return sc.align_columns(scoring(spark, base), fs.kept_columns(panel(spark, base)))
+
+
+# Candle models and backtests ---------------------------------------------------------------
+
+# Boosting rounds used by the registered candle model jobs.  The presets' 300 rounds remain the
+# library default (tidemark.plans.candle_models); the catalog runs fewer to keep a full run of
+# every market quick on one machine.
+CANDLE_MODEL_ROUNDS = 60
+
+
+def _candle_predictions(spark: SparkSession, base: str, kinds=("cls", "reg")) -> DataFrame:
+    from tidemark.plans import candle_models as cm
+
+    frame = cm.training_frame(candles(spark, base), CANDLES, 180)
+    return cm.predictions(frame, CANDLES, kinds=kinds, rounds=CANDLE_MODEL_ROUNDS)
+
+
+def gbt_direction_model(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    pred = _candle_predictions(spark, base, ("cls",))
+    return pred.select("market", "date_kst", F.col("prediction").alias("p_up"))
+
+
+def gbt_return_model(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    pred = _candle_predictions(spark, base, ("reg",))
+    return pred.select("market", "date_kst", F.col("prediction").alias("r_hat"))
+
+
+def candle_backtest_cls(spark: SparkSession, base: str) -> DataFrame:
+    from tidemark.plans import candle_models as cm
+
+    return cm.ledger_view(cm.backtest_ledgers(_candle_predictions(spark, base, ("cls",)), CANDLES), ["market"])
+
+
+def candle_backtest_reg(spark: SparkSession, base: str) -> DataFrame:
+    from tidemark.plans import candle_models as cm
+
+    return cm.ledger_view(cm.backtest_ledgers(_candle_predictions(spark, base, ("reg",)), CANDLES), ["market"])
+
+
+def candle_backtest_metrics(spark: SparkSession, base: str) -> DataFrame:
+    from tidemark.plans import candle_models as cm
+
+    ledger = cm.backtest_ledgers(_candle_predictions(spark, base), CANDLES)
+    return cm.backtest_metrics(ledger, CANDLES, 365.0)
+
+
+def backtest_request_runs(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import candle_models as cm
+    from tidemark.spec import SeriesSpec
+
+    reqs = rq.read_requests(spark, table(base, "backtest_runs"))
+    cd = candles(spark, base)
+    validation = rq.validate_requests(reqs, cd)
+    hist = rq.request_candles(reqs, cd, validation, statuses=("ok",))
+    params = reqs.select("run_id", "model_kind", "test_days", "annualization", "seed")
+    hist = hist.join(params, "run_id")
+    spec = SeriesSpec(("run_id", "market"), "date_kst")
+    frame = cm.training_frame(hist, spec, "test_days", keep=("model_kind", "test_days", "annualization", "seed"))
+    pred = cm.predictions(
+        frame, spec, rounds=CANDLE_MODEL_ROUNDS, kind_col="model_kind", seed_col="seed", carry_extra=("annualization",)
+    )
+    ledger = cm.backtest_ledgers(pred, spec)
+    metrics = cm.backtest_metrics(ledger, spec, "annualization")
+    return metrics.select("run_id", "market", "model", *cm.METRIC_COLUMNS).withColumn("run_id", F.col("run_id").cast("long"))

@@ -1,0 +1,199 @@
+"""Fit and score one model per series as grouped pandas tasks.
+
+The input holds, per row, the series keys, a ``role`` ('train' rows fit the model, 'score' rows
+receive predictions; other roles are ignored), the feature columns and the label.  Each series'
+rows go to one task (``groupBy(keys).applyInPandas``): fill values and scaling are fitted on its
+training rows, the model is fitted, and scored rows come back with a ``prediction`` column.  Test
+labels never enter the fit.  A series whose fit fails yields NULL predictions, which callers turn
+into the documented fallback.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from tidemark.models.boosting import BoostParams, Booster, fit
+from tidemark.session import ship_package
+
+
+@dataclass
+class Prep:
+    """How features are prepared before the fit: NULL fill and optional standardization."""
+
+    fill: str = "median"  # 'median', 'mean' or 'zero'
+    standardize: bool = False
+
+
+def _fill_values(train: pd.DataFrame, features: Sequence[str], how: str) -> np.ndarray:
+    if how == "zero" or len(train) == 0:
+        return np.zeros(len(features))
+    stats = train[list(features)].median() if how == "median" else train[list(features)].mean()
+    return stats.fillna(0.0).to_numpy(dtype=np.float64)
+
+
+def prepare(pdf: pd.DataFrame, features: Sequence[str], fills: np.ndarray, mean=None, scale=None) -> np.ndarray:
+    X = pdf[list(features)].to_numpy(dtype=np.float64, na_value=np.nan)
+    X = np.where(np.isnan(X), fills[None, :], X)
+    if mean is not None:
+        X = (X - mean[None, :]) / scale[None, :]
+    return X
+
+
+def fit_prepared(train: pd.DataFrame, features: Sequence[str], label: str, params: BoostParams, prep: Prep, weight: str | None = None):
+    """Fill values, scaling and booster fitted on ``train``; returns (booster, fills, mean, scale)."""
+    fills = _fill_values(train, features, prep.fill)
+    X = prepare(train, features, fills)
+    mean = scale = None
+    if prep.standardize:
+        mean = X.mean(0)
+        sd = X.std(0)
+        scale = np.where((sd == 0) | ~np.isfinite(sd), 1.0, sd)
+        X = (X - mean) / scale
+    y = train[label].to_numpy(dtype=np.float64)
+    w = train[weight].to_numpy(dtype=np.float64) if weight else None
+    return fit(X, y, params, w), fills, mean, scale
+
+
+def model_record(booster: Booster, fills, mean, scale, features: Sequence[str]) -> str:
+    """A fitted model and its preparation as one JSON document (for saving and reloading)."""
+    return json.dumps(
+        {
+            "features": list(features),
+            "fills": np.asarray(fills).tolist(),
+            "mean": None if mean is None else np.asarray(mean).tolist(),
+            "scale": None if scale is None else np.asarray(scale).tolist(),
+            "booster": booster.to_arrays(),
+        }
+    )
+
+
+def score_record(record: str, pdf: pd.DataFrame) -> np.ndarray:
+    d = json.loads(record)
+    mean = None if d["mean"] is None else np.asarray(d["mean"])
+    scale = None if d["scale"] is None else np.asarray(d["scale"])
+    X = prepare(pdf, d["features"], np.asarray(d["fills"]), mean, scale)
+    return Booster.from_arrays(d["booster"]).predict(X)
+
+
+def fit_and_score(
+    df: DataFrame,
+    keys: Sequence[str],
+    carry: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    params: BoostParams,
+    prep: Prep = Prep(),
+    weight: str | None = None,
+    with_model: bool = False,
+    params_by: tuple[str, dict[str, BoostParams]] | None = None,
+    seed_col: str | None = None,
+) -> DataFrame:
+    """Per series: fit on role 'train', predict role 'score'.
+
+    Returns keys, ``carry`` columns and ``prediction`` for the 'score' rows; with ``with_model``
+    also ``model`` (the JSON record) on every output row.  ``params_by`` = (column, {value:
+    params}) picks the parameters per group from a key column (for example the model kind).
+    """
+    keys, carry, features = list(keys), list(carry), list(features)
+    fields = [df.schema[c] for c in keys + carry] + [T.StructField("prediction", T.DoubleType(), True)]
+    if with_model:
+        fields.append(T.StructField("model", T.StringType(), True))
+    schema = T.StructType(fields)
+    cfg = json.dumps(asdict(params))
+    by_col, by_cfg = (params_by[0], json.dumps({k: asdict(v) for k, v in params_by[1].items()})) if params_by else (None, None)
+    prep_cfg = json.dumps(asdict(prep))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        p = BoostParams(**json.loads(cfg))
+        if by_col is not None:
+            p = BoostParams(**json.loads(by_cfg)[str(pdf[by_col].iloc[0])])
+        if seed_col is not None:
+            p.seed = int(pdf[seed_col].iloc[0])
+        pr = Prep(**json.loads(prep_cfg))
+        train = pdf[pdf["role"] == "train"]
+        score = pdf[pdf["role"] == "score"]
+        out = score[keys + carry].copy()
+        record = None
+        try:
+            if len(train) < 2 or train[label].isna().any():
+                raise ValueError("no usable training rows")
+            booster, fills, mean, scale = fit_prepared(train, features, label, p, pr, weight)
+            out["prediction"] = booster.predict(prepare(score, features, fills, mean, scale)) if len(score) else []
+            if with_model:
+                record = model_record(booster, fills, mean, scale, features)
+        except (ValueError, FloatingPointError, np.linalg.LinAlgError):
+            out["prediction"] = np.nan
+        if with_model:
+            out["model"] = record
+        return out
+
+    ship_package(df.sparkSession)
+    extra = [c for c in ([weight] if weight else []) + ([seed_col] if seed_col else []) if c not in keys + carry]
+    return df.select(*keys, *carry, "role", *features, label, *extra).groupBy(*keys).applyInPandas(run, schema)
+
+
+def fit_models(
+    df: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    params: BoostParams,
+    prep: Prep = Prep(),
+    weight: str | None = None,
+) -> DataFrame:
+    """One saved-model row per series: keys, ``model`` (JSON), ``importances`` and ``n_train``."""
+    keys, features = list(keys), list(features)
+    schema = T.StructType(
+        [df.schema[c] for c in keys]
+        + [
+            T.StructField("model", T.StringType(), True),
+            T.StructField("importances", T.ArrayType(T.DoubleType()), True),
+            T.StructField("n_train", T.LongType(), True),
+        ]
+    )
+    cfg = json.dumps(asdict(params))
+    prep_cfg = json.dumps(asdict(prep))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        p = BoostParams(**json.loads(cfg))
+        pr = Prep(**json.loads(prep_cfg))
+        row = {k: pdf[k].iloc[0] for k in keys}
+        try:
+            if len(pdf) < 2:
+                raise ValueError("no usable training rows")
+            booster, fills, mean, scale = fit_prepared(pdf, features, label, p, pr, weight)
+            row.update(model=model_record(booster, fills, mean, scale, features), importances=booster.importances().tolist())
+        except (ValueError, FloatingPointError, np.linalg.LinAlgError):
+            row.update(model=None, importances=None)
+        row["n_train"] = len(pdf)
+        return pd.DataFrame([row])
+
+    ship_package(df.sparkSession)
+    cols = [*keys, *features, label, *([weight] if weight else [])]
+    return df.select(*cols).groupBy(*keys).applyInPandas(run, schema)
+
+
+def score_with_models(rows: DataFrame, models: DataFrame, keys: Sequence[str], carry: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Score rows with their series' saved model (co-grouped by the keys); NULL without a model."""
+    keys, carry, features = list(keys), list(carry), list(features)
+    schema = T.StructType([rows.schema[c] for c in keys + carry] + [T.StructField("prediction", T.DoubleType(), True)])
+
+    def run(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+        out = pdf[keys + carry].copy()
+        if len(pdf) == 0:
+            return out.assign(prediction=pd.Series(dtype="float64"))
+        record = mdf["model"].iloc[0] if len(mdf) and mdf["model"].iloc[0] is not None else None
+        out["prediction"] = score_record(record, pdf) if record is not None else np.nan
+        return out
+
+    ship_package(rows.sparkSession)
+    left = rows.select(*keys, *carry, *features).groupBy(*keys)
+    right = models.select(*keys, "model").groupBy(*keys)
+    return left.cogroup(right).applyInPandas(run, schema)

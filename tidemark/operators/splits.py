@@ -17,15 +17,17 @@ def _desc_number(spec: SeriesSpec):
     return F.row_number().over(Window.partitionBy(*spec.keys).orderBy(F.col(spec.order).desc()))
 
 
-def holdout_split(rows: DataFrame, spec: SeriesSpec, test_days: int = 180, min_train: int = 60) -> DataFrame:
+def holdout_split(rows: DataFrame, spec: SeriesSpec, test_days: int | str = 180, min_train: int = 60) -> DataFrame:
     """The last ``test_days`` rows of each series are 'test', earlier ones 'train'.
 
-    Series with fewer than ``test_days + min_train`` rows get no rows.
+    Series with fewer than ``test_days + min_train`` rows get no rows.  ``test_days`` may name a
+    column holding each series' own holdout length.
     """
+    td = F.col(test_days) if isinstance(test_days, str) else F.lit(test_days)
     n = F.count(F.lit(1)).over(spec.whole())
     out = rows.withColumn("_n", n).withColumn("_from_end", _desc_number(spec))
-    out = out.filter(F.col("_n") >= test_days + min_train)
-    return out.withColumn("split", F.when(F.col("_from_end") <= test_days, "test").otherwise("train")).drop("_n", "_from_end")
+    out = out.filter(F.col("_n") >= td + F.lit(min_train))
+    return out.withColumn("split", F.when(F.col("_from_end") <= td, "test").otherwise("train")).drop("_n", "_from_end")
 
 
 def recent_rows(rows: DataFrame, spec: SeriesSpec, n: int = 800) -> DataFrame:

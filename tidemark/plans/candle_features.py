@@ -120,29 +120,36 @@ def label_columns(spec: SeriesSpec = CANDLES) -> list:
     return [nxt.alias("y_reg"), nxt.alias("bench_next"), direction_label(nxt).alias("y_cls")]
 
 
-def candle_features(candles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The 41 features plus y_reg, bench_next and y_cls for every market and day.
-
-    ``keep`` names extra candle columns to carry along (for example ``ret_1`` or ``date_id``).
+def candle_features(
+    candles: DataFrame, keep: tuple[str, ...] = (), spec: SeriesSpec = CANDLES, realized: bool = False
+) -> DataFrame:
+    """The 41 features plus y_reg, bench_next and y_cls for every series and day.
+
+    ``keep`` names extra candle columns to carry along (for example ``ret_1`` or ``date_id``);
+    ``realized`` adds ``realized_date``, the next candle's date, when the label is earned.
+    ``spec`` keys the series (markets by default; per backtest request for request runs).
     No feature looks at a later row; only the labels do.
     """
-    base = base_frame(candles)
-    extra = [c for c in keep if c not in ("ret_1", "volume")]
+    key = spec.cols
+    base = base_frame(candles, spec)
+    extra = [c for c in keep if c not in ("ret_1", "volume") and c not in key]
+    more = [lead(spec, spec.order).alias("realized_date")] if realized else []
     windowed = base.select(
-        *KEY,
+        *key,
         *extra,
         "ret_1",
         "volume",
         *SHAPE_COLUMNS,
         "vol_chg",
         "val_chg",
-        *lag_columns(),
-        *rolling_columns(),
-        *label_columns(),
+        *lag_columns(spec),
+        *rolling_columns(spec),
+        *label_columns(spec),
+        *more,
     )
-    with_means = with_ema(windowed, CANDLES, ema_specs())
+    with_means = with_ema(windowed, spec, ema_specs())
     carried = [c for c in ("ret_1", "volume") if c in keep]
-    return with_means.select(*KEY, *extra, *carried, *FEATURE_COLUMNS, *LABEL_COLUMNS)
+    return with_means.select(*key, *extra, *carried, *FEATURE_COLUMNS, *LABEL_COLUMNS, *(["realized_date"] if realized else []))
 
 
 def forward_labels(candles: DataFrame) -> DataFrame:

@@ -39,7 +39,10 @@ FROM r WINDOW w AS (PARTITION BY market ORDER BY date_kst)"""
 
 def _rolling(n: int) -> str:
     w = f"w{n}"
-    full = lambda x: f"CASE WHEN count({x}) OVER {w} = {n} THEN"
+
+    def full(x: str) -> str:
+        return f"CASE WHEN count({x}) OVER {w} = {n} THEN"
+
     return (
         f"{full('ret_1')} avg(ret_1) OVER {w} END AS ret_roll_mean_{n},\n"
         f"  {full('ret_1')} stddev_samp(ret_1) OVER {w} END AS ret_roll_std_{n},\n"
