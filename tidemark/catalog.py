@@ -311,3 +311,57 @@ def backtest_request_runs(spark: SparkSession, base: str) -> DataFrame:
     ledger = cm.backtest_ledgers(pred, spec)
     metrics = cm.backtest_metrics(ledger, spec, "annualization")
     return metrics.select("run_id", "market", "model", *cm.METRIC_COLUMNS).withColumn("run_id", F.col("run_id").cast("long"))
+
+
+# Factor models -----------------------------------------------------------------------------
+
+# Boosting rounds used by the registered factor model jobs.  The member presets (up to 10,000
+# rounds) remain the library defaults in tidemark.plans.factor_models; the catalog runs fewer so
+# that every series fits quickly on one machine.
+FACTOR_MODEL_ROUNDS = 40
+
+
+def _fm():
+    from tidemark.plans import factor_models
+
+    return factor_models
+
+
+def ensemble_classifier_member(spark: SparkSession, base: str) -> DataFrame:
+    return _fm().classifier_member(panel(spark, base), scoring(spark, base), FACTOR_MODEL_ROUNDS)
+
+
+def ensemble_scaled_member(spark: SparkSession, base: str) -> DataFrame:
+    return _fm().scaled_member(panel(spark, base), scoring(spark, base), FACTOR_MODEL_ROUNDS)
+
+
+def ensemble_raw_member(spark: SparkSession, base: str) -> DataFrame:
+    return _fm().raw_member(panel(spark, base), scoring(spark, base), FACTOR_MODEL_ROUNDS)[0]
+
+
+def ensemble_strategy(spark: SparkSession, base: str) -> DataFrame:
+    fm = _fm()
+    pn, sc_rows = panel(spark, base), scoring(spark, base)
+    c = fm.classifier_member(pn, sc_rows, FACTOR_MODEL_ROUNDS)
+    x = fm.scaled_member(pn, sc_rows, FACTOR_MODEL_ROUNDS)
+    return fm.ensemble(c, x, None, sc_rows.select("series", "date_id"))
+
+
+def feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    return _fm().feature_importance(panel(spark, base), FACTOR_MODEL_ROUNDS)
+
+
+def factor_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return _fm().factor_backtest(panel(spark, base), FACTOR_MODEL_ROUNDS)
+
+
+def walk_forward_cv(spark: SparkSession, base: str) -> DataFrame:
+    return _fm().walk_forward_cv(panel(spark, base), FACTOR_MODEL_ROUNDS)[0]
+
+
+def boosted_cv_strategy(spark: SparkSession, base: str) -> DataFrame:
+    return _fm().boosted_cv_strategy(panel(spark, base), scoring(spark, base), FACTOR_MODEL_ROUNDS)
+
+
+def linear_strategy(spark: SparkSession, base: str) -> DataFrame:
+    return _fm().linear_strategy(panel(spark, base), scoring(spark, base))[0]

@@ -194,6 +194,9 @@ def score_with_models(rows: DataFrame, models: DataFrame, keys: Sequence[str], c
         return out
 
     ship_package(rows.sparkSession)
-    left = rows.select(*keys, *carry, *features).groupBy(*keys)
-    right = models.select(*keys, "model").groupBy(*keys)
+    from pyspark.sql import functions as F
+
+    # fresh aliases keep the two sides distinct when both derive from the same table
+    left = rows.select(*[F.col(c).alias(c) for c in [*keys, *carry, *features]]).groupBy(*keys)
+    right = models.select(*[F.col(k).alias(k) for k in keys], F.col("model").alias("model")).groupBy(*keys)
     return left.cogroup(right).applyInPandas(run, schema)

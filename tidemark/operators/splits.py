@@ -62,7 +62,8 @@ def expanding_folds(rows: DataFrame, spec: SeriesSpec, n_splits: int = 5) -> Dat
     numbered = rows.withColumn("_rn", rn).withColumn("_n", n)
     numbered = numbered.withColumn("_s", F.floor(F.col("_n") / F.lit(n_splits + 1)))
     numbered = numbered.filter(F.col("_s") > 0)
-    folds = numbered.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))).cast("int"))
+    folds = numbered.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))
+    folds = folds.withColumn("fold", F.col("fold").cast("int"))
     v = F.col("_n") - (F.lit(n_splits) - F.col("fold")) * F.col("_s")
     folds = folds.withColumn("_v", v).filter(F.col("_rn") < F.col("_v") + F.col("_s"))
     folds = folds.withColumn("role", F.when(F.col("_rn") < F.col("_v"), "train").otherwise("valid"))
