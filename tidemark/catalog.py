@@ -365,3 +365,56 @@ def boosted_cv_strategy(spark: SparkSession, base: str) -> DataFrame:
 
 def linear_strategy(spark: SparkSession, base: str) -> DataFrame:
     return _fm().linear_strategy(panel(spark, base), scoring(spark, base))[0]
+
+
+# Streams -----------------------------------------------------------------------------------
+# Each stream job runs its stream over the landed file to completion (availableNow) into a fresh
+# folder under the session's checkpoint folder and returns the resulting table.
+
+
+def _fresh(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from tidemark.session import work_path
+
+    return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def candle_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
+    from tidemark.streaming import candles as sc_candles
+
+    root = _fresh(spark, "candle-upsert")
+    q = sc_candles.start_candle_upsert(
+        spark, base, f"{root}/table", f"{root}/checkpoint", file_glob="candle_json.parquet"
+    )
+    q.awaitTermination()
+    return sc_candles.read_candle_table(spark, f"{root}/table")
+
+
+def stream_momentum_allocations(spark: SparkSession, base: str) -> DataFrame:
+    from tidemark.streaming import scoring as ss
+
+    root = _fresh(spark, "momentum-stream")
+    q = ss.start_momentum_stream(spark, base, f"{root}/out", f"{root}/checkpoint", file_glob="scoring_rows.parquet")
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_model_scoring(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from tidemark.models.grouped import Prep, fit_models
+    from tidemark.plans import factor_models as fm
+    from tidemark.plans.factor_features import FEATURE_COLUMNS, factor_features
+    from tidemark.streaming import scoring as ss
+
+    root = _fresh(spark, "model-scoring")
+    pn = panel(spark, base)
+    train = fm.direction(factor_features(pn, keep=[fm.TARGET]))
+    models = fit_models(train, ["series"], FEATURE_COLUMNS, "label", fm.with_rounds(fm.DIRECTION, FACTOR_MODEL_ROUNDS), Prep(fill="mean"))
+    models.write.mode("overwrite").parquet(f"{root}/models")
+    q = ss.start_model_scoring(
+        spark, base, pn, f"{root}/models", f"{root}/out", f"{root}/checkpoint", file_glob="scoring_rows.parquet"
+    )
+    q.awaitTermination()
+    return ss.read_scored(spark, f"{root}/out").select("series", "date_id", "p_up", F.col("allocation"))

@@ -151,3 +151,48 @@ SELECT market, CAST(count(*) AS BIGINT) AS n_days, max(k) AS vol_constraint_k,
   max(sdd) AS mdd_strat, max(bdd) AS mdd_bench,
   arg_max(strategy_equity, date_kst) - 1 AS cum_return_strat, arg_max(benchmark_equity, date_kst) - 1 AS cum_return_bench
 FROM led3 GROUP BY market"""
+
+# Labelled rows (a next-day return exists) with the series length and the position from the end.
+LABELLED_CTE = RETURNS_CTE + """,
+lab AS (SELECT * FROM (SELECT market, date_kst, lead(ret_1) OVER w AS y_reg FROM r
+        WINDOW w AS (PARTITION BY market ORDER BY date_kst)) WHERE y_reg IS NOT NULL),
+hs AS (SELECT market, date_kst, y_reg, count(*) OVER (PARTITION BY market) AS n,
+         row_number() OVER (PARTITION BY market ORDER BY date_kst DESC) AS fe FROM lab)
+"""
+
+HOLDOUT_SPLIT_SQL = LABELLED_CTE + """
+SELECT market, date_kst, CASE WHEN fe <= 180 THEN 'test' ELSE 'train' END AS split FROM hs WHERE n >= 240"""
+
+CLASS_WEIGHTS_SQL = LABELLED_CTE + """,
+cw AS (SELECT market, CAST(CASE WHEN y_reg > 0 THEN 1 ELSE 0 END AS INTEGER) AS y_cls, CAST(count(*) AS BIGINT) AS n
+       FROM hs WHERE n >= 240 AND fe > 180 GROUP BY ALL)
+SELECT market, y_cls, n, max(n) OVER (PARTITION BY market) * 1.0 / n AS weight FROM cw"""
+
+# Requests with strictly parsed dates, the candle count in range and the first identical request.
+REQUESTS_CTE = CANDLES_CTE + """,
+req AS (SELECT *,
+    CASE WHEN regexp_matches(start_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END AS s,
+    CASE WHEN regexp_matches(end_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS e,
+    first_value(run_id) OVER (PARTITION BY market, start_date, end_date, model_kind, test_days, annualization, seed
+                              ORDER BY submitted_at, run_id) AS first_id
+  FROM backtest_runs),
+cnt AS (SELECT req.run_id, count(c.date_kst) AS n_rows FROM req
+        LEFT JOIN candles c ON c.market = req.market AND req.s <= req.e AND c.date_kst BETWEEN req.s AND req.e
+        GROUP BY req.run_id),
+val AS (SELECT req.*, CAST(n_rows AS BIGINT) AS n_rows,
+    CASE WHEN s IS NULL OR e IS NULL OR s > e THEN 'bad_range'
+         WHEN model_kind NOT IN ('cls', 'reg') THEN 'bad_model'
+         WHEN market NOT IN (SELECT market FROM candles) THEN 'unknown_market'
+         WHEN n_rows - 1 < test_days + 60 THEN 'too_short'
+         ELSE 'ok' END AS status
+  FROM req JOIN cnt USING (run_id))
+"""
+
+BACKTEST_REQUEST_VALIDATION_SQL = REQUESTS_CTE + """
+SELECT run_id, status, n_rows, CASE WHEN first_id <> run_id THEN first_id END AS duplicate_of FROM val"""
+
+REQUEST_CANDLES_SQL = REQUESTS_CTE + """
+SELECT v.run_id, c.market, c.date_kst, c.open, c.high, c.low, c.close, c.volume, c.value,
+  CAST(row_number() OVER (PARTITION BY v.run_id ORDER BY c.date_kst) - 1 AS BIGINT) AS date_id
+FROM val v JOIN candles c ON c.market = v.market AND c.date_kst BETWEEN v.s AND v.e
+WHERE v.status IN ('ok', 'too_short')"""
