@@ -1,0 +1,81 @@
+"""Models: the booster recovers a planted signal, test labels never reach a fit, least squares
+matches NumPy, and the grouped fits run one model per series."""
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from tidemark import catalog
+from tidemark.models.boosting import BoostParams, fit
+from tidemark.models.grouped import Prep, fit_and_score
+from tidemark.plans import candle_models as cm
+from tidemark.plans import factor_models as fm
+from tidemark.spec import CANDLES
+
+
+def test_booster_recovers_planted_signal():
+    rng = np.random.default_rng(0)
+    X = rng.normal(size=(1200, 8))
+    y = (X[:, 2] - 0.5 * X[:, 5] > 0).astype(float)
+    b = fit(X[:1000], y[:1000], BoostParams(loss="logistic", n_rounds=80, learning_rate=0.1, max_depth=3, seed=1))
+    acc = ((b.predict(X[1000:]) >= 0.5) == y[1000:]).mean()
+    assert acc > 0.85
+    assert set(np.argsort(-b.importances())[:2]) == {2, 5}
+    r = fit(X[:1000], X[:1000, 1] * 0.01, BoostParams(n_rounds=80, learning_rate=0.1, max_depth=3, seed=1))
+    assert np.corrcoef(r.predict(X[1000:]), X[1000:, 1])[0, 1] > 0.9
+
+
+def test_grouped_fit_per_series_and_blind_to_test_labels(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for s, sign in (("up", 1.0), ("down", -1.0)):
+        for i in range(300):
+            x = float(rng.normal())
+            rows.append((s, i, "train" if i < 250 else "score", x, float(sign * x > 0)))
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["series", "t", "role", "x", "label"]))
+    params = BoostParams(loss="logistic", n_rounds=30, learning_rate=0.2, max_depth=2, seed=3)
+    a = fit_and_score(df, ["series"], ["t"], ["x"], "label", params, Prep()).toPandas()
+    flipped = df.withColumn("label", F.when(F.col("role") == "score", 1 - F.col("label")).otherwise(F.col("label")))
+    b = fit_and_score(flipped, ["series"], ["t"], ["x"], "label", params, Prep()).toPandas()
+    key = ["series", "t"]
+    pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True))
+    assert len(a) == 100
+    merged = a.merge(df.toPandas(), on=["series", "t"])
+    acc = ((merged.prediction >= 0.5) == (merged.label == 1)).mean()
+    assert acc > 0.9
+
+
+def test_candle_predictions_only_for_test_rows(spark, small):
+    frame = cm.training_frame(catalog.candles(spark, small), CANDLES, 180)
+    pred = cm.predictions(frame, CANDLES, kinds=("cls",), rounds=5)
+    tests = frame.filter("split = 'test'").count()
+    assert pred.count() == tests
+    assert pred.filter("prediction < 0 or prediction > 1 or prediction is null").count() == 0
+
+
+def test_backtest_vol_ratio_capped(spark, small):
+    frame = cm.training_frame(catalog.candles(spark, small), CANDLES, 180)
+    ledger = cm.backtest_ledgers(cm.predictions(frame, CANDLES, rounds=5), CANDLES)
+    m = cm.backtest_metrics(ledger, CANDLES).toPandas()
+    assert (m.vol_ratio <= 1.2 + 1e-9).all()
+    assert ((m.vol_constraint_k >= 0) & (m.vol_constraint_k <= 1)).all()
+    assert m[m.model == "reg"].acc_cls.isna().all() and m[m.model == "cls"].rmse_reg.isna().all()
+
+
+def test_linear_matches_numpy(spark, small):
+    panel = catalog.panel(spark, small)
+    scoring = catalog.scoring(spark, small)
+    pred, coefs = fm.linear_strategy(panel, scoring)
+    p = panel.toPandas()
+    from tidemark.sources.factors import FACTOR_COLUMNS
+
+    for series, g in p.groupby("series"):
+        X = g[FACTOR_COLUMNS].astype(float).fillna(0.0).to_numpy()
+        sd = X.std(0)
+        Z = np.column_stack([np.ones(len(X)), (X - X.mean(0)) / np.where(sd == 0, 1, sd)])
+        beta = np.linalg.lstsq(Z, g["market_forward_excess_returns"].astype(float).fillna(0.0).to_numpy(), rcond=None)[0]
+        got = np.asarray(coefs.filter(F.col("series") == series).first().coef)
+        assert got == pytest.approx(beta, rel=1e-8, abs=1e-10)
+    alloc = pred.toPandas()
+    assert ((alloc.allocation >= 0) & (alloc.allocation <= 2)).all()
