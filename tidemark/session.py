@@ -21,6 +21,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # split small landed files by row group so that parsing uses every core
+        .config("spark.sql.files.openCostInBytes", str(1 << 20))
         .getOrCreate()
     )
 

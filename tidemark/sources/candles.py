@@ -51,7 +51,8 @@ def _is_number(t: Column) -> Column:
 
 def _date_of(kst: Column) -> Column:
     """The date in the first ten characters of a ``YYYY-MM-DDTHH:MM:SS`` text, NULL if invalid."""
-    return F.to_date(F.try_to_timestamp(F.substring(kst, 1, 10), F.lit("yyyy-MM-dd")))
+    head = F.substring(kst, 1, 10)
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
 
 
 def _let(value: Column, body) -> Column:
@@ -64,29 +65,33 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _reason_of_object(v: Column) -> Column:
+def _field_types(v: Column) -> Column:
     names = STRING_FIELDS + tuple(n for n, _ in NUMBER_FIELDS)
-    types = F.struct(
+    return F.struct(
         *[_field_type(v, n).alias(n) for n in names],
         _date_of(F.try_variant_get(v, "$.candle_date_time_kst", "string")).isNotNull().alias("_date_ok"),
     )
 
-    def decide(t: Column) -> Column:
-        missing = None
-        for n in names:
-            m = t[n].isNull() | (t[n] == "VOID")
-            missing = m if missing is None else (missing | m)
-        bad = ~t["_date_ok"]
-        for n in STRING_FIELDS:
-            bad = bad | (t[n] != "STRING")
-        for n, _ in NUMBER_FIELDS:
-            bad = bad | ~_is_number(t[n])
-        return F.when(missing, F.lit("missing_field")).when(bad, F.lit("bad_type"))
-
-    return (
-        F.when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("unparsable"))
-        .otherwise(_let(types, decide))
-    )
+
+def _decide(t: Column) -> Column:
+    """Reason from the struct of field types built by :func:`_field_types`."""
+    names = STRING_FIELDS + tuple(n for n, _ in NUMBER_FIELDS)
+    missing = None
+    for n in names:
+        m = t[n].isNull() | (t[n] == "VOID")
+        missing = m if missing is None else (missing | m)
+    bad = ~t["_date_ok"]
+    for n in STRING_FIELDS:
+        bad = bad | (t[n] != "STRING")
+    for n, _ in NUMBER_FIELDS:
+        bad = bad | ~_is_number(t[n])
+    return F.when(missing, F.lit("missing_field")).when(bad, F.lit("bad_type"))
+
+
+def _reason_of_object(v: Column) -> Column:
+    """Reason for a parsed payload ``v``; the field types are computed once inside a lambda."""
+    typed = _let(_field_types(v), _decide)
+    return F.when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("unparsable")).otherwise(typed)
 
 
 def rejection_reason(payload: Column, http_status: Column) -> Column:
