@@ -7,6 +7,8 @@
     python -m tidemark.jobs requests     --data DIR --out OUT   # every valid backtest request
     python -m tidemark.jobs correlations --data DIR --out OUT   # top 30 features + family means
     python -m tidemark.jobs submission   --data DIR --out OUT   # momentum and ensemble submissions
+    python -m tidemark.jobs models       --data DIR --out OUT   # saved candle models per market
+    python -m tidemark.jobs factor_models --data DIR --out OUT  # factor backtest report and models
 
 ``DIR`` holds the landed Parquet tables; ``OUT`` is a folder (local or shared storage).
 """
@@ -50,7 +52,7 @@ def run_backtest(spark: SparkSession, data: str, out: str) -> None:
 
 def run_requests(spark: SparkSession, data: str, out: str) -> None:
     catalog.backtest_request_validation(spark, data).write.mode("overwrite").parquet(f"{out}/validation")
-    sinks.write_json_records(catalog.backtest_request_runs(spark, data), f"{out}/metrics")
+    sinks.write_json_records(catalog.backtest_request_runs(spark, data), f"{out}/request_metrics")
 
 
 def run_correlations(spark: SparkSession, data: str, out: str) -> None:
@@ -67,7 +69,43 @@ def run_submission(spark: SparkSession, data: str, out: str) -> None:
     sinks.write_submission(catalog.ensemble_strategy(spark, data), f"{out}/ensemble_submission")
 
 
+def run_models(spark: SparkSession, data: str, out: str) -> None:
+    """Fit and save the candle classifier and regressor of every market (with training medians)."""
+    from tidemark.plans import candle_models as cm
+    from tidemark.spec import CANDLES
+
+    frame = cm.training_frame(catalog.candles(spark, data), CANDLES, 180)
+    cm.fit_market_models(frame, CANDLES).write.mode("overwrite").parquet(f"{out}/candle_models")
+
+
+def run_factor_models(spark: SparkSession, data: str, out: str) -> None:
+    """Factor backtest report, importances (top 30), least-squares coefficients, the raw member's
+    error report and the best walk-forward models."""
+    from tidemark.plans import factor_models as fm
+
+    panel = catalog.panel(spark, data)
+    scoring = catalog.scoring(spark, data)
+    ledger = fm.factor_backtest(panel, catalog.FACTOR_MODEL_ROUNDS).persist()
+    metrics, rolling = fm.backtest_report(ledger)
+    ledger.write.mode("overwrite").parquet(f"{out}/factor_backtest")
+    metrics.write.mode("overwrite").parquet(f"{out}/factor_backtest_metrics")
+    rolling.write.mode("overwrite").parquet(f"{out}/factor_backtest_rolling")
+    flat = metrics.filter("flat_benchmark").select("series").collect()
+    if flat:
+        import warnings
+
+        warnings.warn(f"benchmark deviation below 1e-6 for {len(flat)} series, e.g. {flat[0].series}", stacklevel=1)
+    ledger.unpersist()
+    imp = fm.feature_importance(panel, catalog.FACTOR_MODEL_ROUNDS)
+    imp.filter(F.col("rank") <= 30).write.mode("overwrite").parquet(f"{out}/top_importances")
+    fm.linear_strategy(panel, scoring)[1].write.mode("overwrite").parquet(f"{out}/linear_models")
+    fm.raw_member(panel, scoring, catalog.FACTOR_MODEL_ROUNDS)[1].write.mode("overwrite").parquet(f"{out}/raw_member_rmse")
+    fm.walk_forward_cv(panel, catalog.FACTOR_MODEL_ROUNDS)[1].write.mode("overwrite").parquet(f"{out}/walk_forward_best")
+
+
 JOBS = {
+    "models": run_models,
+    "factor_models": run_factor_models,
     "candles": run_candles,
     "features": run_features,
     "momentum": run_momentum,
