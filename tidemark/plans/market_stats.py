@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import safe_corr, sharpe
 from tidemark.operators.risk import drawdown, drawdown_signed
-from tidemark.operators.scoring_quality import approx_auc, exact_auc, hit_rate
+from tidemark.operators.scoring_quality import approx_auc, auc_from_midrank, hit_rate, with_midrank
 from tidemark.operators.windows import lead, rolling_std_full
 from tidemark.plans.candle_features import with_returns
 from tidemark.spec import CANDLES
@@ -98,15 +98,14 @@ def signal_rows(candles: DataFrame) -> DataFrame:
 
 def signal_quality(candles: DataFrame) -> DataFrame:
     """Per market: accuracy, exact ROC AUC, RMSE and correlation of today's return against tomorrow's."""
-    rows = signal_rows(candles)
-    stats = rows.groupBy("market").agg(
+    rows = with_midrank(signal_rows(candles), ["market"], "ret_1")
+    return rows.groupBy("market").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         hit_rate(F.col("ret_1") > 0, "y_cls").alias("acc"),
+        auc_from_midrank("y_cls").alias("auc"),
         F.sqrt(F.avg(F.pow(F.col("y_reg") - F.col("ret_1"), 2))).alias("rmse"),
         safe_corr("ret_1", "y_reg").alias("corr"),
     )
-    auc = exact_auc(rows, ["market"], "ret_1", "y_cls")
-    return stats.join(auc, "market").select("market", "n_rows", "acc", "auc", "rmse", "corr")
 
 
 def approx_signal_auc(candles: DataFrame, bins: int = 1000) -> DataFrame:
