@@ -413,8 +413,11 @@ def stream_model_scoring(spark: SparkSession, base: str) -> DataFrame:
     train = fm.direction(factor_features(pn, keep=[fm.TARGET]))
     models = fit_models(train, ["series"], FEATURE_COLUMNS, "label", fm.with_rounds(fm.DIRECTION, FACTOR_MODEL_ROUNDS), Prep(fill="mean"))
     models.write.mode("overwrite").parquet(f"{root}/models")
+    from tidemark.streaming.features import seed_states
+
+    seed_states(pn).write.mode("overwrite").parquet(f"{root}/seed")
     q = ss.start_model_scoring(
-        spark, base, pn, f"{root}/models", f"{root}/out", f"{root}/checkpoint", file_glob="scoring_rows.parquet"
+        spark, base, f"{root}/seed", f"{root}/models", f"{root}/out", f"{root}/checkpoint", file_glob="scoring_rows.parquet"
     )
     q.awaitTermination()
     return ss.read_scored(spark, f"{root}/out").select("series", "date_id", "p_up", F.col("allocation"))
