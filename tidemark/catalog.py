@@ -421,3 +421,23 @@ def stream_model_scoring(spark: SparkSession, base: str) -> DataFrame:
     )
     q.awaitTermination()
     return ss.read_scored(spark, f"{root}/out").select("series", "date_id", "p_up", F.col("allocation"))
+
+
+# Pooled model ------------------------------------------------------------------------------
+
+POOLED_ROUNDS = 20
+
+
+def pooled_direction_model(spark: SparkSession, base: str) -> DataFrame:
+    """One MLlib boosted-tree classifier for all markets: P(up) for every market's test rows."""
+    from pyspark.sql import functions as F
+
+    from tidemark.models import pooled
+    from tidemark.plans import candle_models as cm
+    from tidemark.plans.candle_features import FEATURE_COLUMNS
+
+    frame = cm.training_frame(candles(spark, base), CANDLES, 180)
+    frame = pooled.fill_with_train_medians(frame, ["market"], FEATURE_COLUMNS).withColumn("label", F.col("y_cls").cast("double"))
+    model = pooled.fit(frame.filter("split = 'train'"), pooled.gbt_pipeline(FEATURE_COLUMNS, "label", "cls", max_iter=POOLED_ROUNDS))
+    scored = pooled.score(model, frame.filter("split = 'test'"), "cls")
+    return scored.select("market", "date_kst", F.col("score").alias("p_up"))
