@@ -40,6 +40,38 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def landed_from_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Landed rows from raw page files, each file one JSON array of candle objects (newest first).
+
+    Every object becomes one row with its page (a hash of the file path), its place in the page
+    and its JSON text; the file's modification time stands for the fetch time.  A file that is
+    not a JSON array becomes a single row whose payload is the whole text, which ingest then
+    rejects as unparsable.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+    items = F.from_json("value", "array<string>")
+    rows = files.select(
+        F.xxhash64("file").alias("page_id"),
+        F.col("fetched_at"),
+        F.when(items.isNull(), F.array("value")).otherwise(items).alias("items"),
+    )
+    out = rows.select("page_id", "fetched_at", F.posexplode("items").alias("position", "payload"))
+    return out.select(
+        "page_id",
+        F.col("position").cast("int"),
+        F.try_variant_get(F.try_parse_json("payload"), "$.market", "string").alias("market_req"),
+        F.lit(None).cast("string").alias("requested_to"),
+        "fetched_at",
+        F.col("fetched_at").alias("landed_at"),
+        F.lit(200).alias("http_status"),
+        "payload",
+    )
+
+
 def _field_type(v: Column, name: str) -> Column:
     """Variant type name of a top-level field: NULL when absent, 'VOID' for JSON null."""
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
