@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import catalog
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources import sinks
 
 
@@ -42,12 +43,12 @@ def run_backtest(spark: SparkSession, data: str, out: str) -> None:
     from tidemark.plans import candle_models as cm
     from tidemark.spec import CANDLES
 
-    pred = catalog._candle_predictions(spark, data).persist()
-    ledger = cm.backtest_ledgers(pred, CANDLES).persist()
+    ensure_checkpoint_dir(spark)
+    # the fitted predictions are checkpointed to shared storage: both outputs reuse them and a
+    # lost executor does not refit any model
+    ledger = cm.backtest_ledgers(catalog._candle_predictions(spark, data).checkpoint(), CANDLES)
     sinks.write_csv_by(cm.ledger_view(ledger, ["market", "model"]), f"{out}/ledger", ["market", "model"], ["date_kst"])
     sinks.write_json_records(cm.backtest_metrics(ledger, CANDLES), f"{out}/metrics")
-    ledger.unpersist()
-    pred.unpersist()
 
 
 def run_requests(spark: SparkSession, data: str, out: str) -> None:
@@ -58,10 +59,10 @@ def run_requests(spark: SparkSession, data: str, out: str) -> None:
 def run_correlations(spark: SparkSession, data: str, out: str) -> None:
     from tidemark.plans import factor_stats as fs
 
-    report = fs.correlation_report(catalog.panel(spark, data)).persist()
+    ensure_checkpoint_dir(spark)
+    report = fs.correlation_report(catalog.panel(spark, data)).checkpoint()
     report.filter(F.col("rank") <= 30).write.mode("overwrite").parquet(f"{out}/top_features")
     fs.family_correlation(report).write.mode("overwrite").parquet(f"{out}/family_means")
-    report.unpersist()
 
 
 def run_submission(spark: SparkSession, data: str, out: str) -> None:
@@ -85,7 +86,8 @@ def run_factor_models(spark: SparkSession, data: str, out: str) -> None:
 
     panel = catalog.panel(spark, data)
     scoring = catalog.scoring(spark, data)
-    ledger = fm.factor_backtest(panel, catalog.FACTOR_MODEL_ROUNDS).persist()
+    ensure_checkpoint_dir(spark)
+    ledger = fm.factor_backtest(panel, catalog.FACTOR_MODEL_ROUNDS).checkpoint()
     metrics, rolling = fm.backtest_report(ledger)
     ledger.write.mode("overwrite").parquet(f"{out}/factor_backtest")
     metrics.write.mode("overwrite").parquet(f"{out}/factor_backtest_metrics")
@@ -95,7 +97,6 @@ def run_factor_models(spark: SparkSession, data: str, out: str) -> None:
         import warnings
 
         warnings.warn(f"benchmark deviation below 1e-6 for {len(flat)} series, e.g. {flat[0].series}", stacklevel=1)
-    ledger.unpersist()
     imp = fm.feature_importance(panel, catalog.FACTOR_MODEL_ROUNDS)
     imp.filter(F.col("rank") <= 30).write.mode("overwrite").parquet(f"{out}/top_importances")
     fm.linear_strategy(panel, scoring)[1].write.mode("overwrite").parquet(f"{out}/linear_models")

@@ -40,11 +40,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only when none is set.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is; the fallback
-    is for local sessions such as tests.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is (and must be
+    set); the private fallback is only for local sessions such as tests.
     """
     d = checkpoint_dir(spark)
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder: streams and checkpoints need it on a cluster")
         d = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     spark.sparkContext.setCheckpointDir(d)
     return spark.sparkContext.getCheckpointDir() or d

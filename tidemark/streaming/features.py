@@ -91,8 +91,19 @@ def seed_states(panel: DataFrame) -> DataFrame:
     cols = ["series", "date_id", *BASES]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date_id")
-        st, _ = _advance(_empty_state(), pdf, with_features=False)
+        from tidemark.operators.windows import ema_values
+
+        pdf = pdf.sort_values("date_id").reset_index(drop=True)
+        st = _empty_state()
+        st["last"] = int(pdf["date_id"].iloc[-1])
+        for b in BASES:
+            x = pdf[b].astype("float64")
+            st["tail"][b] = [None if np.isnan(v) else float(v) for v in x.iloc[-TAIL:]]
+            seen = np.flatnonzero(x.notna().to_numpy())
+            gap = int(len(x) - 1 - seen[-1]) if len(seen) else len(x)
+            for sp in FACTOR_SPANS:
+                y = ema_values(x, sp).iloc[-1]
+                st["ema"][f"{b}_{sp}"] = [None if np.isnan(y) else float(y), gap]
         return pd.DataFrame({"series": [pdf["series"].iloc[0]], "state": [json.dumps(st)]})
 
     ship_package(panel.sparkSession)
