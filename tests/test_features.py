@@ -16,7 +16,7 @@ from tidemark.plans.factor_features import factor_features
 from tidemark.sources.factors import FACTOR_COLUMNS
 
 
-def ema_reference(xs, span):
+def ema_recurrence(xs, span):
     a = 2 / (span + 1)
     out, y, gap = [], None, 0
     for x in xs:
@@ -70,7 +70,7 @@ def test_candle_ema_matches_recurrence(spark, small):
     feats = candle_features(catalog.candles(spark, small), keep=("ret_1", "volume")).toPandas()
     for market, g in feats.sort_values("date_kst").groupby("market"):
         for span in (10, 30, 60):
-            ref = ema_reference(g["ret_1"].tolist(), span)
+            ref = ema_recurrence(g["ret_1"].tolist(), span)
             got = g[f"ret_ewm_{span}"].tolist()
             assert [x is None or np.isnan(x) for x in got] == [r is None for r in ref]
             assert np.allclose([x for x in got if not np.isnan(x)], [r for r in ref if r is not None], rtol=1e-12)
@@ -99,7 +99,7 @@ def test_ema_of_factor_ignores_gaps(spark):
     for c in FACTOR_COLUMNS[1:]:
         df = df.withColumn(c, F.lit(1.0))
     got = factor_features(df).orderBy("date_id").select("M1_ema_10").toPandas()["M1_ema_10"].tolist()
-    ref = ema_reference([None if i in (0, 2, 3) else float(i) for i in range(8)], 10)
+    ref = ema_recurrence([None if i in (0, 2, 3) else float(i) for i in range(8)], 10)
     assert np.isnan(got[0]) and ref[0] is None
     assert got[1:] == pytest.approx(ref[1:])
 

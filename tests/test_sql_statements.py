@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB over the same tables,
+"""Every job with an independent SQL statement returns the same rows as DuckDB over the same tables,
 on the smallest scale and on the copy with nulls, repeated rows and repeated keys."""
 
 import os
@@ -51,6 +51,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, scale, name, sql, key):
+def test_job_matches_sql_statement(spark, data_root, scale, name, sql, key):
     folder = os.path.join(data_root, scale)
     assert_same(getattr(catalog, name)(spark, folder), sql, folder, key)

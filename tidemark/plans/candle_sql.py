@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the candle feature, risk and momentum jobs.
+"""Independent SQL statements (DuckDB dialect) for the candle feature, risk and momentum jobs.
 
 Each constant states one job's result over views named after the landed tables; the tests run
 them next to the Spark jobs.  They reuse the ingest statement of

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the factor panel and scoring-feed jobs.
+"""Independent SQL statements (DuckDB dialect) for the factor panel and scoring-feed jobs.
 
 Views are named after the landed tables (``factor_days``, ``scoring_rows``).  The statements are
 generated from the factor column list so that they cover all 54 columns.

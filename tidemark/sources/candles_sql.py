@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the candle tables, used by the tests as an independent
+"""Independent SQL statements (DuckDB dialect) for the candle tables, used by the tests as an independent
 statement of what ingest returns.  Views are named after the landed tables."""
 
 # Landed rows with their rejection reason (NULL when the object is a valid candle).
