@@ -107,3 +107,29 @@ def test_ema_of_factor_ignores_gaps(spark):
 def test_labelled_rows_present(spark, small):
     assert os.path.isdir(small)
     assert catalog.holdout_split(spark, small).select("split").distinct().count() in (0, 1, 2)
+
+
+def test_correlation_report_matches_pandas(spark, small):
+    from tidemark.plans import factor_stats as fs
+    from tidemark.plans.factor_features import analysis_features
+
+    panel = catalog.panel(spark, small)
+    report = fs.correlation_report(panel).toPandas()
+    feats = analysis_features(panel, keep=["market_forward_excess_returns"]).toPandas()
+    for series, g in feats.groupby("series"):
+        y = g["market_forward_excess_returns"].astype(float)
+        want = {}
+        for c in FACTOR_FEATURES:
+            x = g[c].astype(float)
+            ok = x.notna() & y.notna()
+            if ok.sum() >= 2 and x[ok].std() > 0 and y[ok].std() > 0:
+                want[c] = float(np.corrcoef(x[ok], y[ok])[0, 1])
+        got = report[report.series == series].set_index("feature")
+        assert set(got.index) == set(want)
+        for c, r in want.items():
+            assert got.loc[c, "corr"] == pytest.approx(r, rel=1e-6, abs=1e-9)
+        ranks = got.sort_values("rank")
+        assert list(ranks["rank"]) == list(range(1, len(ranks) + 1))
+        assert (ranks["abs_corr"].diff().dropna() <= 1e-15).all()
+        fam = fs.family_correlation(spark.createDataFrame(report)).toPandas()
+        assert set(fam.family) <= {"raw", "lag", "roll_mean", "roll_std", "ema", "interaction"}

@@ -196,9 +196,16 @@ ANALYSIS_CANDIDATES = MODEL_FEATURES  # same names; the analysis form changes wi
 
 def correlation_report(panel: DataFrame) -> DataFrame:
     """Every raw and engineered factor ranked per series by |Pearson r| with the excess return."""
-    feats = analysis_features(panel, keep=[TARGET])
-    wide = feats.groupBy("series").agg(*[safe_corr(c, TARGET).alias(f"{c}__corr") for c in ANALYSIS_CANDIDATES])
-    long = _unpivot(wide, ["series"], ANALYSIS_CANDIDATES, {"corr": "double"}).filter(F.col("corr").isNotNull())
+    feats = analysis_features(panel, keep=[TARGET]).filter(F.col(TARGET).isNotNull())
+    # one (feature, value) pair per row and candidate; the correlation aggregate is combined
+    # map-side per (series, feature), so only small partial sums are shuffled
+    pairs = feats.select(
+        "series",
+        F.col(TARGET).alias("_y"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in ANALYSIS_CANDIDATES])).alias("_p"),
+    )
+    long = pairs.groupBy("series", F.col("_p.feature").alias("column_name")).agg(safe_corr("_p.x", "_y").alias("corr"))
+    long = long.filter(F.col("corr").isNotNull())
     family = F.lit("raw")
     for fam in ("interaction", "ema", "roll_std", "roll_mean", "lag"):
         if fam == "interaction":
