@@ -35,9 +35,23 @@ _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 QUARANTINE_COLUMNS = ("page_id", "position", "market_req", "http_status", "reason", "payload")
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed candle rows (one JSON object per row) from Parquet."""
-    return spark.read.parquet(path)
+# Inputs smaller than this are spread over all cores before JSON parsing (see read_landed).
+SPREAD_BELOW_BYTES = 256 << 20
+
+
+def read_landed(spark: SparkSession, path: str, spread_below: int = SPREAD_BELOW_BYTES) -> DataFrame:
+    """The landed candle rows (one JSON object per row) from Parquet.
+
+    Parsing is CPU-bound and a small input may sit in a single row group, which one task would
+    parse alone.  Below ``spread_below`` bytes on storage the rows are round-robin spread over
+    the default parallelism first; the shuffle this costs is bounded by the threshold, and large
+    inputs (many files and row groups) are parsed where they are read.
+    """
+    df = spark.read.parquet(path)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < spread_below:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
+    return df
 
 
 def landed_from_pages(spark: SparkSession, path: str) -> DataFrame:
