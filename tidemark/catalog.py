@@ -291,7 +291,8 @@ def candle_backtest_metrics(spark: SparkSession, base: str) -> DataFrame:
     return cm.backtest_metrics(ledger, CANDLES, 365.0)
 
 
-def backtest_request_runs(spark: SparkSession, base: str) -> DataFrame:
+def request_run_ledgers(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Every valid request run on its own candle history: (capped ledgers, metrics per run)."""
     from pyspark.sql import functions as F
 
     from tidemark.plans import candle_models as cm
@@ -310,7 +311,12 @@ def backtest_request_runs(spark: SparkSession, base: str) -> DataFrame:
     )
     ledger = cm.backtest_ledgers(pred, spec)
     metrics = cm.backtest_metrics(ledger, spec, "annualization")
-    return metrics.select("run_id", "market", "model", *cm.METRIC_COLUMNS).withColumn("run_id", F.col("run_id").cast("long"))
+    metrics = metrics.select("run_id", "market", "model", *cm.METRIC_COLUMNS).withColumn("run_id", F.col("run_id").cast("long"))
+    return cm.ledger_view(ledger, ["run_id", "market", "model"]), metrics
+
+
+def backtest_request_runs(spark: SparkSession, base: str) -> DataFrame:
+    return request_run_ledgers(spark, base)[1]
 
 
 # Factor models -----------------------------------------------------------------------------

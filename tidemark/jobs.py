@@ -53,7 +53,9 @@ def run_backtest(spark: SparkSession, data: str, out: str) -> None:
 
 def run_requests(spark: SparkSession, data: str, out: str) -> None:
     catalog.backtest_request_validation(spark, data).write.mode("overwrite").parquet(f"{out}/validation")
-    sinks.write_json_records(catalog.backtest_request_runs(spark, data), f"{out}/request_metrics")
+    ledger, metrics = catalog.request_run_ledgers(spark, data)
+    sinks.write_csv_by(ledger, f"{out}/request_ledgers", ["run_id"], ["date_kst"])
+    sinks.write_json_records(metrics, f"{out}/request_metrics")
 
 
 def run_correlations(spark: SparkSession, data: str, out: str) -> None:
