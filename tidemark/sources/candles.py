@@ -48,7 +48,10 @@ def read_landed(spark: SparkSession, path: str, spread_below: int = SPREAD_BELOW
     inputs (many files and row groups) are parsed where they are read.
     """
     df = spark.read.parquet(path)
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except (AttributeError, ValueError):
+        return df  # no plan statistics available: read as is
     if size < spread_below:
         df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
