@@ -447,3 +447,15 @@ def pooled_direction_model(spark: SparkSession, base: str) -> DataFrame:
     model = pooled.fit(frame.filter("split = 'train'"), pooled.gbt_pipeline(FEATURE_COLUMNS, "label", "cls", max_iter=POOLED_ROUNDS))
     scored = pooled.score(model, frame.filter("split = 'test'"), "cls")
     return scored.select("market", "date_kst", F.col("score").alias("p_up"))
+
+
+def factor_backtest_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Per series and leg of the factor backtest: growth rate, volatility, Sharpe, max drawdown
+    and a flag for a benchmark that barely moves."""
+    fm = _fm()
+    return fm.backtest_report(fm.factor_backtest(panel(spark, base), FACTOR_MODEL_ROUNDS))[0]
+
+
+def request_run_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The capped daily ledger of every valid backtest request, keyed by run_id and date."""
+    return request_run_ledgers(spark, base)[0]
