@@ -122,18 +122,28 @@ def approx_medians(panel: DataFrame, accuracy: int = 10000) -> DataFrame:
 def standardize(rows: DataFrame, columns: list[str], train: Column, keys: list[str] | None = None) -> DataFrame:
     """(x - mean) / deviation per series with mean and population deviation of training rows.
 
-    A deviation of 0 or NULL becomes 1 and a NULL mean 0; NULL x stays NULL.  Statistics are
-    whole-series window aggregates, so no join and no extra shuffle.
+    A deviation of 0 or NULL becomes 1 and a NULL mean 0; NULL x stays NULL.  The statistics are
+    one partially aggregated row per series, joined back on the series key (the rows are already
+    clustered by it, and the statistics side grows with the number of series, not rows).
     """
-    w = Window.partitionBy(*(keys or ["series"]))
+    keys = keys or ["series"]
+    stats = rows.groupBy(*keys).agg(
+        *[
+            agg
+            for c in columns
+            for agg in (
+                F.coalesce(F.avg(F.when(train, F.col(c))), F.lit(0.0)).alias(f"{c}__mean"),
+                F.stddev_pop(F.when(train, F.col(c))).alias(f"{c}__sd"),
+            )
+        ]
+    )
+    joined = rows.join(stats, keys)
     out = []
     for c in columns:
-        x = F.col(c)
-        mean = F.coalesce(F.avg(F.when(train, x)).over(w), F.lit(0.0))
-        sd = F.stddev_pop(F.when(train, x)).over(w)
+        sd = F.col(f"{c}__sd")
         dev = F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
-        out.append(((x - mean) / dev).alias(c))
-    return rows.select(*[k for k in rows.columns if k not in columns], *out)
+        out.append(((F.col(c) - F.col(f"{c}__mean")) / dev).alias(c))
+    return joined.select(*[k for k in rows.columns if k not in columns], *out)
 
 
 def standardize_factors(panel: DataFrame) -> DataFrame:
