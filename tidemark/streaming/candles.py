@@ -5,7 +5,8 @@ fetch per (market, date_kst) and merged into the stored table with the same orde
 fetched_at, then larger page_id, then smaller position), so late rows apply whatever their
 delay and exact repeats change nothing.  The stored table is written as a snapshot per batch id
 (``snapshots/batch=<id>``) from the previous committed snapshot, which makes a replayed batch
-rewrite the same snapshot.  Rejected rows go to ``quarantine/batch=<id>``.
+rewrite the same snapshot; of the snapshots this process wrote, only the latest two are kept.
+Rejected rows go to ``quarantine/batch=<id>``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.candles import CANDLE_COLUMNS, PRICE_COLUMNS, QUARANTINE_COLUMNS, classify, number_days
-from tidemark.streaming.fs import batch_path, committed_batches
+from tidemark.streaming.fs import batch_path, committed_batches, remove_path
+
+# Snapshot folders written by this process, per table folder; only these are ever removed.
+_WRITTEN: dict[str, list[int]] = {}
+KEEP_SNAPSHOTS = 2
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -51,6 +56,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
         prev = spark.read.parquet(batch_path(f"{table_dir}/snapshots", snaps[-1])).select(*STORED_COLUMNS)
         merged = prev.unionByName(valid)
     _best(merged).write.mode("overwrite").parquet(batch_path(f"{table_dir}/snapshots", batch_id))
+    mine = _WRITTEN.setdefault(table_dir, [])
+    if batch_id not in mine:
+        mine.append(batch_id)
+    while len(mine) > KEEP_SNAPSHOTS:
+        remove_path(spark, batch_path(f"{table_dir}/snapshots", mine.pop(0)))
     rejected = classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     rejected.write.mode("overwrite").parquet(batch_path(f"{table_dir}/quarantine", batch_id))
 

@@ -27,3 +27,10 @@ def committed_batches(spark: SparkSession, root: str, prefix: str = "batch=") ->
 
 def batch_path(root: str, batch_id: int, prefix: str = "batch=") -> str:
     return f"{root.rstrip('/')}/{prefix}{batch_id:010d}"
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote (callers pass only their own per-batch folders)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
