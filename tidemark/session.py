@@ -43,6 +43,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is (and must be
     set); the private fallback is only for local sessions such as tests.
     """
+    used = spark.sparkContext.getCheckpointDir()
+    if used:  # setting it again would nest another folder in it
+        return used
     d = checkpoint_dir(spark)
     if not d:
         if not spark.sparkContext.master.startswith("local"):
