@@ -26,14 +26,16 @@ from pyspark.sql import types as T
 
 from tidemark.llm.batches import text_slices
 from tidemark.llm.components import connected_components
-from tidemark.llm.words import kept
+from tidemark.llm.words import broadcast_if_small, kept
 
 RUN = 5
 #: All pairs of an entry with up to this many sets are compared.
 FEW = 16
 MIX, MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 KEY_BYTES = 5
-TEXT_SLICE = 16 << 20
+TEXT_SLICE = 8 << 20
+#: Costly sets are compared in blocks of so many by so many.
+BLOCK = 2000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -42,6 +44,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _short(hashes: np.ndarray) -> bytes:
+    """The low five bytes of each hash, which tell apart the elements of any two sets."""
+    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]).tobytes()
+
+
+def _long(short: bytes) -> np.ndarray:
+    wide = np.zeros((len(short) // KEY_BYTES, 8), dtype=np.uint8)
+    wide[:, :KEY_BYTES] = np.frombuffer(short, dtype=np.uint8).reshape(-1, KEY_BYTES)
+    return wide.view(np.uint64).ravel()
+
+
 def _size_bands() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First size, number of parts and spare parts of each band of set sizes.
 
@@ -193,11 +206,9 @@ def _packed(buckets: int):
             rows = []
             for start, stop in zip(edges[:-1], edges[1:]):
                 own, places = np.unique(owners[start:stop], return_inverse=True)
-                short = np.ascontiguousarray(keys[start:stop].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
                 table = np.concatenate([ids[own // 2], own % 2])
-                rows.append(
-                    (int(bucket[start]), short.tobytes(), places.astype(np.int32).tobytes(), table.tobytes(), None)
-                )
+                places = places.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32).tobytes()
+                rows.append((int(bucket[start]), _short(keys[start:stop]), places, table.tobytes(), None))
             at = int(ids[0] % len(rows))
             rows[at] = (*rows[at][:-1], extra)
             yield pa.RecordBatch.from_arrays(
@@ -211,11 +222,10 @@ def _candidates(bucket: pa.Table) -> pa.Table:
     """Candidate pairs of one bucket of entries, and how many costly entries its sets have."""
     keys, sets, ups, out = [], [], [], []
     for short, places, owners, extra in zip(*(bucket.column(n).to_pylist() for n in BUCKETS.names[1:])):
-        wide = np.zeros((len(short) // KEY_BYTES, 8), dtype=np.uint8)
-        wide[:, :KEY_BYTES] = np.frombuffer(short, dtype=np.uint8).reshape(-1, KEY_BYTES)
-        places = np.frombuffer(places, dtype=np.int32)
+        own = _long(short)
+        places = np.frombuffer(places, dtype=f"u{len(places) // len(own)}")
         ids, up = np.frombuffer(owners, dtype=np.int64).reshape(2, -1)
-        keys.append(wide.view(np.uint64).ravel())
+        keys.append(own)
         sets.append(ids[places])
         ups.append(up[places])
         if extra:
@@ -245,51 +255,117 @@ def _candidates(bucket: pa.Table) -> pa.Table:
 
 
 def _set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, sets, ids in _slices(batches):
-        values = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(ids), values], ["set_id", "elements"])
+    for _, sets, ids in _slices(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(map(_short, sets), pa.binary())], ["set_id", "elements"])
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = [_long(e).view(np.int64) for e in batch.column("elements").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(values, pa.list_(pa.int64()))], ["set_id", "elements"])
 
 
 def _linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs of sets with 100 * common elements >= 80 * all elements."""
     for batch in batches:
         keep = []
-        for x, y in zip(batch.column("x"), batch.column("y")):
-            x, y = (v.values.to_numpy() for v in (x, y))
-            common = len(x) + len(y) - len(np.union1d(x, y)) if 5 * min(len(x), len(y)) >= 4 * max(len(x), len(y)) else 0
-            keep.append(100 * common >= 80 * (len(x) + len(y) - common))
+        for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+            similar = 5 * min(len(x), len(y)) >= 4 * max(len(x), len(y))
+            if similar:
+                n = (len(x) + len(y)) // KEY_BYTES
+                both = np.sort(np.concatenate([_long(x), _long(y)]))
+                common = int((both[1:] == both[:-1]).sum())
+                similar = 100 * common >= 80 * (n - common)
+            keep.append(similar)
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The stored ``pairs`` that link; few pairs go to where the sets are."""
     of = lambda key, name: sets.select(F.col("set_id").alias(key), F.col("elements").alias(name))
-    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").mapInArrow(_linked, "a long, b long")
+    return of("b", "y").join(broadcast_if_small(pairs), "b").join(of("a", "x"), "a").mapInArrow(_linked, "a long, b long")
 
 
-def _more_candidates(costly: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of sets in different components that share one of their rarest elements.
+def _meeting_places(costly: DataFrame, labels: DataFrame) -> DataFrame:
+    """Where costly sets of different groups that may be similar meet: ``place``, ``set_id``, ``label``.
 
-    Similar sets share an element among the first n - ceil(0.8 n) + 1, in any common order.
+    Similar sets share an element among the first n - ceil(0.8 n) + 1, in any common order; with rare
+    ones first, few others do.  By now most sets with such an element are in one group, whose label
+    names the place.  Elements of a single group bring nobody together.
     """
     elements = costly.select("set_id", F.size("elements").alias("n"), F.explode("elements").alias("element"))
     counts = elements.groupBy("element").agg(F.count("*").alias("sets"))
     ordered = F.array_sort(F.collect_list(F.struct("sets", "element")))
+    first = F.slice("ordered", 1, (F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1).cast("int"))
     rare = (
         elements.join(counts, "element")
         .groupBy("set_id", "n")
         .agg(ordered.alias("ordered"))
-        .select("set_id", F.explode(F.slice("ordered", 1, (F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1).cast("int"))).alias("e"))
+        .select("set_id", F.explode(first).alias("e"))
         .where("e.sets > 1")
-        .select("set_id", "e.element")
         .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("element", "set_id", F.coalesce("label", "set_id").alias("label"))
+        .select("e.element", "set_id", F.coalesce("label", "set_id").alias("label"))
     )
     rare = kept(rare)
-    # most sets of an element are in one component by now: the others are compared with all
-    mixed = rare.groupBy("element").agg(F.mode("label").alias("main"), F.count_distinct("label").alias("labels")).where("labels > 1")
-    others = rare.join(mixed, "element").where("label <> main").select("element", F.col("set_id").alias("a"), F.col("label").alias("_a"))
-    pairs = others.join(rare, "element").where("label <> _a")
-    return pairs.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
+    places = rare.groupBy("element").agg(F.mode("label", True).alias("place"), F.min("label").alias("a"), F.max("label").alias("b"))
+    return rare.join(places.where("a <> b"), "element").select("place", "set_id", "label").distinct()
+
+
+def _compared(group: pa.Table) -> pa.Table:
+    """Links between the asking and the other sets of a block, one for each group that is reached."""
+    asks = group.column("asks").to_numpy()
+    ids, labels = (group.column(n).to_numpy() for n in ("set_id", "label"))
+    sets = [_long(e) for e in group.column("elements").to_pylist()]
+    others = np.flatnonzero(~asks)
+    a, b = [], []
+    if len(others):
+        sizes = np.array([len(sets[i]) for i in others])
+        elements, owner = np.concatenate([sets[i] for i in others]), np.repeat(np.arange(len(others)), sizes)
+        order = np.argsort(elements, kind="stable")
+        elements, owner = elements[order], owner[order]
+        for i in np.flatnonzero(asks):
+            start, stop = (np.searchsorted(elements, sets[i], side) for side in ("left", "right"))
+            count = stop - start
+            spots = np.arange(count.sum()) + np.repeat(start - (np.cumsum(count) - count), count)
+            common = np.bincount(owner[spots], minlength=len(others))
+            linked = (100 * common >= 80 * (len(sets[i]) + sizes - common)) & (labels[others] != labels[i])
+            reached = others[linked]
+            reached = reached[np.unique(labels[reached], return_index=True)[1]]
+            a.append(np.full(len(reached), ids[i]))
+            b.append(ids[reached])
+    none = np.empty(0, dtype=np.int64)
+    return pa.table({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
+
+
+def _links_at(places: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between sets that meet, found block by block.
+
+    Sets outside a place's own group ask; they are compared with all that are there.
+    """
+    outside = F.col("label") != F.col("place")
+    sizes = places.groupBy("place").agg(F.count("*").alias("all"), F.count_if(outside).alias("asking"))
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    pick = lambda n: F.pmod(F.xxhash64("set_id"), blocks(n)).cast("int")
+    every = lambda n: F.sequence(F.lit(0), blocks(n) - 1)
+    there = places.join(sizes.where("asking > 0"), "place")
+    asked = there.select("place", "set_id", "label", F.lit(False).alias("asks"), pick("all").alias("x"), F.explode(every("asking")).alias("y"))
+    asking = there.where(outside).select("place", "set_id", "label", F.lit(True).alias("asks"), F.explode(every("all")).alias("x"), pick("asking").alias("y"))
+    rows = broadcast_if_small(kept(asked.union(asking)))
+    return sets.join(rows, "set_id").groupBy("place", "x", "y").applyInArrow(_compared, "a long, b long")
+
+
+def _between_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    of = lambda key: labels.select(F.col("node").alias(key), F.col("label").alias(f"_{key}"))
+    both = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    return both.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels of the groups after more links."""
+    links = kept(links)
+    if links.isEmpty():
+        return labels
+    return connected_components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(links))
 
 
 def grouped_sets(docs: DataFrame) -> DataFrame:
@@ -313,16 +389,23 @@ def grouped_sets(docs: DataFrame) -> DataFrame:
         .select(F.col("a").alias("set_id"))
         .distinct()
     )
+    pairs, many = kept(pairs), kept(many)
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).union(many).distinct()
-    one_each = documents.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    sets = texts.join(one_each, "doc_id", "left_semi").select("text").mapInArrow(_set_rows, "set_id long, elements array<long>")
-    sets = kept(sets.dropDuplicates(["set_id"]))
-
-    links = kept(_verified(pairs, sets))
-    labels = connected_components(links)
-    more = kept(_verified(_more_candidates(sets.join(many, "set_id"), labels), sets))
-    if not more.isEmpty():
-        labels = connected_components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
+    one = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
+    named = documents.groupBy("set_id").agg(one.alias("one"))
+    one_each = broadcast_if_small(kept(wanted.join(named, "set_id").select("one._id", "one._hash")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    sets = docs.join(one_each, same, "left_semi").select("text").mapInArrow(_set_rows, "set_id long, elements binary")
+    sets = kept(sets)
+
+    # one partner for each set joins most groups; then only pairs between groups are left to compare
+    first = kept(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    labels = connected_components(_verified(first, sets))
+    rest = _between_groups(pairs.join(first, ["a", "b"], "left_anti"), labels)
+    labels = _joined(labels, _verified(kept(rest), sets))
+    costly = sets.join(broadcast_if_small(many), "set_id").dropDuplicates(["set_id"])
+    places = _meeting_places(costly.mapInArrow(_unpacked, "set_id long, elements array<long>"), labels)
+    labels = _joined(labels, _links_at(kept(places), sets))
 
     grouped = documents.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     return grouped.select("doc_id", "text_hash", "n_shingles", F.coalesce("label", "set_id").alias("label"))

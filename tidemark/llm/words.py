@@ -29,3 +29,11 @@ def kept(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of a few numbers a row for broadcasting, if it has at most so many rows.
+
+    Beyond that the table is returned as it is, and joins with it shuffle.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
