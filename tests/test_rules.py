@@ -14,6 +14,7 @@ from tidemark.operators.scoring_quality import approx_auc, exact_auc
 from tidemark.operators.splits import expanding_folds, random_split
 from tidemark.operators.windows import ema_values
 from tidemark.plans.factor_features import ratio_filled, ratio_shifted
+from tidemark.sources.factors import parse_number
 from tidemark.spec import SeriesSpec
 
 
@@ -64,27 +65,22 @@ def test_vol_cap_constant_allocation(spark):
     assert k == pytest.approx(0.2, abs=2**-29)
 
 
-def _bisection_k(a, b, ratio=1.2, n_iter=30):
-    target = ratio * np.std(b, ddof=1)
-    def vol(k):
-        return np.std(np.clip(1 + k * (a - 1), 0, 2) * b, ddof=1)
-    if target <= 0 or vol(1.0) <= target:
-        return 1.0
-    lo, hi = 0.0, 1.0
-    for _ in range(n_iter):
-        mid = (lo + hi) / 2
-        lo, hi = (mid, hi) if vol(mid) <= target else (lo, mid)
-    return lo
-
-
-def test_vol_cap_matches_bisection(spark):
+def test_vol_cap_is_the_largest_scale_within_the_cap(spark):
     rng = np.random.default_rng(7)
-    for trial in range(3):
-        b = rng.normal(0, 0.03, 150)
-        a = np.clip(1 + np.tanh(rng.normal(0, 2, 150)), 0, 2)
-        df = spark.createDataFrame(list(zip(a.tolist(), b.tolist())), "a double, b double")
+    for _ in range(3):
+        market = rng.normal(0, 0.03, 150)
+        weight = np.clip(1 + np.tanh(rng.normal(0, 2, 150)), 0, 2)
+        df = spark.createDataFrame(list(zip(weight.tolist(), market.tolist())), "a double, b double")
         k = df.agg(vol_cap_k("a", "b").alias("k")).first().k
-        assert k == pytest.approx(_bisection_k(a, b), abs=2**-29)
+        spread = [np.std((1 + x * (weight - 1)) * market, ddof=1) for x in (k, k + 2**-30)]
+        cap = 1.2 * np.std(market, ddof=1)
+        assert spread[0] <= cap * (1 + 1e-12)
+        assert k == 1 or spread[1] > cap
+
+
+def test_numbers_in_any_white_space(spark):
+    df = spark.createDataFrame([(0, "\t1.5"), (1, "1.5\n"), (2, " \r2 "), (3, "1 5"), (4, "\t"), (5, None)], "i int, s string")
+    assert values_of(df, parse_number(F.col("s"))) == [1.5, 1.5, 2.0, None, None, None]
 
 
 def test_ema_example():

@@ -4,7 +4,6 @@ import json
 import os
 import tempfile
 
-import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -89,25 +88,16 @@ def test_strict_cast_fails_on_bad_text(spark, data_root):
     require_clean_casts(clean)
 
 
-def test_stream_features_equal_batch_features(spark, small):
-    from tidemark.plans.factor_features import FEATURE_COLUMNS
-    from tidemark.plans.factor_models import scoring_features
-    from tidemark.streaming.features import advance_states, features_of, seed_states, states_of
-
-    panel = catalog.panel(spark, small)
-    scoring = catalog.scoring(spark, small)
-    states = seed_states(panel)
-    ordered = scoring.toPandas().sort_values("date_id")
-    cut = ordered["date_id"].iloc[len(ordered) // 2]
-    got = []
-    for part in (ordered[ordered.date_id <= cut], ordered[ordered.date_id > cut]):
-        adv = advance_states(spark.createDataFrame(part, scoring.schema), states).persist()
-        got.append(features_of(adv).toPandas())
-        states = spark.createDataFrame(states_of(adv).toPandas(), "series string, state string")
-    streamed = pd.concat(got).sort_values(["series", "date_id"]).reset_index(drop=True)
-    batch = scoring_features(panel, scoring).toPandas().sort_values(["series", "date_id"]).reset_index(drop=True)
-    assert list(streamed.columns) == ["series", "date_id", *FEATURE_COLUMNS]
-    for c in FEATURE_COLUMNS:
-        a, b = streamed[c].to_numpy(dtype=float), batch[c].to_numpy(dtype=float)
-        same = (np.isnan(a) & np.isnan(b)) | np.isclose(a, b, rtol=1e-9, atol=1e-12)
-        assert same.all(), c
+def test_streams_read_single_files_and_folders(spark, small):
+    folder = tempfile.mkdtemp(prefix="folder-tables-")
+    for name in ("candle_json", "scoring_rows"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for stream, batch in (
+        (catalog.candle_upsert_stream, catalog.candle_ingest),
+        (catalog.stream_momentum_allocations, catalog.momentum_allocations),
+    ):
+        want = batch(spark, small)
+        for tables in (small, folder):
+            got = stream(spark, tables).select(want.columns)
+            assert got.count() == want.count() > 0
+            assert got.exceptAll(want).isEmpty()

@@ -10,9 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import splits
+from tidemark.operators import splits, stats
 from tidemark.plans import candle_features as cf
+from tidemark.plans import candle_models as cm
+from tidemark.plans import factor_features as ff
+from tidemark.plans import factor_models as fm
 from tidemark.plans import factor_stats as fs
 from tidemark.plans import market_stats as ms
 from tidemark.plans import momentum as mom
@@ -119,23 +123,19 @@ def momentum_backtest(spark: SparkSession, base: str) -> DataFrame:
 # Candle splits and requests ----------------------------------------------------------------
 
 
-def labelled_features(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    feats = cf.candle_features(candles(spark, base), keep=keep)
-    return feats.filter(F.col("y_reg").isNotNull() & F.col("bench_next").isNotNull())
+def labelled_days(spark: SparkSession, base: str) -> DataFrame:
+    """Days with a next-day return, which alone decides the split."""
+    return cf.forward_labels(candles(spark, base)).filter(F.col("y_reg").isNotNull() & F.col("bench_next").isNotNull())
 
 
 def holdout_split(spark: SparkSession, base: str, test_days: int = 180) -> DataFrame:
-    rows = labelled_features(spark, base).select("market", "date_kst")
+    rows = labelled_days(spark, base).select("market", "date_kst")
     return splits.holdout_split(rows, CANDLES, test_days).select("market", "date_kst", "split")
 
 
 def class_weights(spark: SparkSession, base: str, test_days: int = 180) -> DataFrame:
-    from tidemark.operators.stats import class_weights as weights
-
-    rows = splits.holdout_split(labelled_features(spark, base).select("market", "date_kst", "y_cls"), CANDLES, test_days)
-    return weights(rows.filter("split = 'train'"), ["market"], "y_cls")
+    rows = splits.holdout_split(labelled_days(spark, base).select("market", "date_kst", "y_cls"), CANDLES, test_days)
+    return stats.class_weights(rows.filter("split = 'train'"), ["market"], "y_cls")
 
 
 def backtest_request_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -245,132 +245,48 @@ def align_scoring_columns(spark: SparkSession, base: str) -> DataFrame:
 
 # Candle models and backtests ---------------------------------------------------------------
 
-# Boosting rounds used by the registered candle model jobs.  The presets' 300 rounds remain the
-# library default (tidemark.plans.candle_models); the catalog runs fewer to keep a full run of
-# every market quick on one machine.
-CANDLE_MODEL_ROUNDS = 60
-
-
 def _candle_predictions(spark: SparkSession, base: str, kinds=("cls", "reg")) -> DataFrame:
-    from tidemark.plans import candle_models as cm
-
-    frame = cm.training_frame(candles(spark, base), CANDLES, 180)
-    return cm.predictions(frame, CANDLES, kinds=kinds, rounds=CANDLE_MODEL_ROUNDS)
-
-
-def gbt_direction_model(spark: SparkSession, base: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    pred = _candle_predictions(spark, base, ("cls",))
-    return pred.select("market", "date_kst", F.col("prediction").alias("p_up"))
-
-
-def gbt_return_model(spark: SparkSession, base: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    pred = _candle_predictions(spark, base, ("reg",))
-    return pred.select("market", "date_kst", F.col("prediction").alias("r_hat"))
-
-
-def candle_backtest_cls(spark: SparkSession, base: str) -> DataFrame:
-    from tidemark.plans import candle_models as cm
-
-    return cm.ledger_view(cm.backtest_ledgers(_candle_predictions(spark, base, ("cls",)), CANDLES), ["market"])
-
+    return cm.predictions(cm.training_frame(candles(spark, base), CANDLES, 180), CANDLES, kinds)
 
-def candle_backtest_reg(spark: SparkSession, base: str) -> DataFrame:
-    from tidemark.plans import candle_models as cm
 
-    return cm.ledger_view(cm.backtest_ledgers(_candle_predictions(spark, base, ("reg",)), CANDLES), ["market"])
-
-
-def candle_backtest_metrics(spark: SparkSession, base: str) -> DataFrame:
-    from tidemark.plans import candle_models as cm
-
-    ledger = cm.backtest_ledgers(_candle_predictions(spark, base), CANDLES)
-    return cm.backtest_metrics(ledger, CANDLES, 365.0)
+def pooled_direction_model(spark: SparkSession, base: str) -> DataFrame:
+    """One classifier for all markets: P(up) for every market's test rows."""
+    return _candle_predictions(spark, base, ("cls",)).select("market", "date_kst", F.col("prediction").alias("p_up"))
 
 
-def request_run_ledgers(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """Every valid request run on its own candle history: (capped ledgers, metrics per run)."""
-    from pyspark.sql import functions as F
+def pooled_return_model(spark: SparkSession, base: str) -> DataFrame:
+    """One regressor for all markets: the next day's return for every market's test rows."""
+    return _candle_predictions(spark, base, ("reg",)).select("market", "date_kst", F.col("prediction").alias("r_hat"))
 
-    from tidemark.plans import candle_models as cm
-    from tidemark.spec import SeriesSpec
 
-    reqs = rq.read_requests(spark, table(base, "backtest_runs"))
-    cd = candles(spark, base)
-    validation = rq.validate_requests(reqs, cd)
-    hist = rq.request_candles(reqs, cd, validation, statuses=("ok",))
-    params = reqs.select("run_id", "model_kind", "test_days", "annualization", "seed")
-    hist = hist.join(params, "run_id")
-    spec = SeriesSpec(("run_id", "market"), "date_kst")
-    frame = cm.training_frame(hist, spec, "test_days", keep=("model_kind", "test_days", "annualization", "seed"))
-    pred = cm.predictions(
-        frame, spec, rounds=CANDLE_MODEL_ROUNDS, kind_col="model_kind", seed_col="seed", carry_extra=("annualization",)
-    )
-    ledger = cm.backtest_ledgers(pred, spec)
-    metrics = cm.backtest_metrics(ledger, spec, "annualization")
-    metrics = metrics.select("run_id", "market", "model", *cm.METRIC_COLUMNS).withColumn("run_id", F.col("run_id").cast("long"))
-    return cm.ledger_view(ledger, ["run_id", "market", "model"]), metrics
+def pooled_backtest_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Capped daily ledger of both models, per market."""
+    return cm.ledger_view(cm.backtest_ledgers(_candle_predictions(spark, base), CANDLES), ["market", "model"])
 
 
-def backtest_request_runs(spark: SparkSession, base: str) -> DataFrame:
-    return request_run_ledgers(spark, base)[1]
+def pooled_backtest_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Metrics of both models' backtests, per market."""
+    return cm.backtest_metrics(cm.backtest_ledgers(_candle_predictions(spark, base), CANDLES), CANDLES, 365.0)
 
 
 # Factor models -----------------------------------------------------------------------------
 
-# Boosting rounds used by the registered factor model jobs.  The member presets (up to 10,000
-# rounds) remain the library defaults in tidemark.plans.factor_models; the catalog runs fewer so
-# that every series fits quickly on one machine.
-FACTOR_MODEL_ROUNDS = 40
-
-
-def _fm():
-    from tidemark.plans import factor_models
-
-    return factor_models
-
-
-def ensemble_classifier_member(spark: SparkSession, base: str) -> DataFrame:
-    return _fm().classifier_member(panel(spark, base), scoring(spark, base), FACTOR_MODEL_ROUNDS)
-
-
-def ensemble_scaled_member(spark: SparkSession, base: str) -> DataFrame:
-    return _fm().scaled_member(panel(spark, base), scoring(spark, base), FACTOR_MODEL_ROUNDS)
 
+def factor_features(spark: SparkSession, base: str) -> DataFrame:
+    """The engineered factor table: lags, rolling and exponential statistics, pairs."""
+    return ff.factor_features(panel(spark, base))
 
-def ensemble_raw_member(spark: SparkSession, base: str) -> DataFrame:
-    return _fm().raw_member(panel(spark, base), scoring(spark, base), FACTOR_MODEL_ROUNDS)[0]
 
+def pooled_factor_importance(spark: SparkSession, base: str) -> DataFrame:
+    return fm.factor_importance(panel(spark, base))
 
-def ensemble_strategy(spark: SparkSession, base: str) -> DataFrame:
-    fm = _fm()
-    pn, sc_rows = panel(spark, base), scoring(spark, base)
-    c = fm.classifier_member(pn, sc_rows, FACTOR_MODEL_ROUNDS)
-    x = fm.scaled_member(pn, sc_rows, FACTOR_MODEL_ROUNDS)
-    return fm.ensemble(c, x, None, sc_rows.select("series", "date_id"))
 
+def pooled_walk_forward(spark: SparkSession, base: str) -> DataFrame:
+    return fm.walk_forward(panel(spark, base))
 
-def feature_importance(spark: SparkSession, base: str) -> DataFrame:
-    return _fm().feature_importance(panel(spark, base), FACTOR_MODEL_ROUNDS)
 
-
-def factor_backtest(spark: SparkSession, base: str) -> DataFrame:
-    return _fm().factor_backtest(panel(spark, base), FACTOR_MODEL_ROUNDS)
-
-
-def walk_forward_cv(spark: SparkSession, base: str) -> DataFrame:
-    return _fm().walk_forward_cv(panel(spark, base), FACTOR_MODEL_ROUNDS)[0]
-
-
-def boosted_cv_strategy(spark: SparkSession, base: str) -> DataFrame:
-    return _fm().boosted_cv_strategy(panel(spark, base), scoring(spark, base), FACTOR_MODEL_ROUNDS)
-
-
-def linear_strategy(spark: SparkSession, base: str) -> DataFrame:
-    return _fm().linear_strategy(panel(spark, base), scoring(spark, base))[0]
+def pooled_linear_allocations(spark: SparkSession, base: str) -> DataFrame:
+    return fm.linear_allocations(panel(spark, base), scoring(spark, base))
 
 
 # Streams -----------------------------------------------------------------------------------
@@ -378,6 +294,11 @@ def linear_strategy(spark: SparkSession, base: str) -> DataFrame:
 # folder under the session's checkpoint folder and returns the resulting table.
 
 
+def stream_source(base: str, name: str) -> str:
+    """A path pattern that a file stream reads whole, be the table one file or a folder of them."""
+    return table(base, name)[:-1] + "[t]"
+
+
 def _fresh(spark: SparkSession, name: str) -> str:
     import uuid
 
@@ -391,7 +312,7 @@ def candle_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
 
     root = _fresh(spark, "candle-upsert")
     q = sc_candles.start_candle_upsert(
-        spark, base, f"{root}/table", f"{root}/checkpoint", file_glob="candle_json.parquet"
+        spark, stream_source(base, "candle_json"), f"{root}/table", f"{root}/checkpoint"
     )
     q.awaitTermination()
     return sc_candles.read_candle_table(spark, f"{root}/table")
@@ -401,61 +322,6 @@ def stream_momentum_allocations(spark: SparkSession, base: str) -> DataFrame:
     from tidemark.streaming import scoring as ss
 
     root = _fresh(spark, "momentum-stream")
-    q = ss.start_momentum_stream(spark, base, f"{root}/out", f"{root}/checkpoint", file_glob="scoring_rows.parquet")
+    q = ss.start_momentum_stream(spark, stream_source(base, "scoring_rows"), f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out")
-
-
-def stream_model_scoring(spark: SparkSession, base: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from tidemark.models.grouped import Prep, fit_models
-    from tidemark.plans import factor_models as fm
-    from tidemark.plans.factor_features import FEATURE_COLUMNS, factor_features
-    from tidemark.streaming import scoring as ss
-
-    root = _fresh(spark, "model-scoring")
-    pn = panel(spark, base)
-    train = fm.direction(factor_features(pn, keep=[fm.TARGET]))
-    models = fit_models(train, ["series"], FEATURE_COLUMNS, "label", fm.with_rounds(fm.DIRECTION, FACTOR_MODEL_ROUNDS), Prep(fill="mean"))
-    models.write.mode("overwrite").parquet(f"{root}/models")
-    from tidemark.streaming.features import seed_states
-
-    seed_states(pn).write.mode("overwrite").parquet(f"{root}/seed")
-    q = ss.start_model_scoring(
-        spark, base, f"{root}/seed", f"{root}/models", f"{root}/out", f"{root}/checkpoint", file_glob="scoring_rows.parquet"
-    )
-    q.awaitTermination()
-    return ss.read_scored(spark, f"{root}/out").select("series", "date_id", "p_up", F.col("allocation"))
-
-
-# Pooled model ------------------------------------------------------------------------------
-
-POOLED_ROUNDS = 20
-
-
-def pooled_direction_model(spark: SparkSession, base: str) -> DataFrame:
-    """One MLlib boosted-tree classifier for all markets: P(up) for every market's test rows."""
-    from pyspark.sql import functions as F
-
-    from tidemark.models import pooled
-    from tidemark.plans import candle_models as cm
-    from tidemark.plans.candle_features import FEATURE_COLUMNS
-
-    frame = cm.training_frame(candles(spark, base), CANDLES, 180)
-    frame = pooled.fill_with_train_medians(frame, ["market"], FEATURE_COLUMNS).withColumn("label", F.col("y_cls").cast("double"))
-    model = pooled.fit(frame.filter("split = 'train'"), pooled.gbt_pipeline(FEATURE_COLUMNS, "label", "cls", max_iter=POOLED_ROUNDS))
-    scored = pooled.score(model, frame.filter("split = 'test'"), "cls")
-    return scored.select("market", "date_kst", F.col("score").alias("p_up"))
-
-
-def factor_backtest_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Per series and leg of the factor backtest: growth rate, volatility, Sharpe, max drawdown
-    and a flag for a benchmark that barely moves."""
-    fm = _fm()
-    return fm.backtest_report(fm.factor_backtest(panel(spark, base), FACTOR_MODEL_ROUNDS))[0]
-
-
-def request_run_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """The capped daily ledger of every valid backtest request, keyed by run_id and date."""
-    return request_run_ledgers(spark, base)[0]

@@ -4,11 +4,10 @@
     python -m tidemark.jobs features     --data DIR --out OUT   # candle feature table
     python -m tidemark.jobs momentum     --data DIR --out OUT   # momentum ledger CSV + metrics JSON
     python -m tidemark.jobs backtest     --data DIR --out OUT   # model ledgers CSV + metrics JSON
-    python -m tidemark.jobs requests     --data DIR --out OUT   # every valid backtest request
+    python -m tidemark.jobs requests     --data DIR --out OUT   # validated requests and their candles
     python -m tidemark.jobs correlations --data DIR --out OUT   # top 30 features + family means
-    python -m tidemark.jobs submission   --data DIR --out OUT   # momentum and ensemble submissions
-    python -m tidemark.jobs models       --data DIR --out OUT   # saved candle models per market
-    python -m tidemark.jobs factor_models --data DIR --out OUT  # factor backtest report and models
+    python -m tidemark.jobs submission   --data DIR --out OUT   # momentum and least-squares submissions
+    python -m tidemark.jobs factor_models --data DIR --out OUT  # top factors and walk-forward errors
 
 ``DIR`` holds the landed Parquet tables; ``OUT`` is a folder (local or shared storage).
 """
@@ -49,8 +48,7 @@ def run_backtest(spark: SparkSession, data: str, out: str) -> None:
     from tidemark.spec import CANDLES
 
     ensure_checkpoint_dir(spark)
-    # the fitted predictions are checkpointed to shared storage: both outputs reuse them and a
-    # lost executor does not refit any model
+    # both outputs reuse the stored predictions, also after an executor is lost
     ledger = cm.backtest_ledgers(catalog._candle_predictions(spark, data).checkpoint(), CANDLES)
     sinks.write_csv_by(cm.ledger_view(ledger, ["market", "model"]), f"{out}/ledger", ["market", "model"], ["date_kst"])
     sinks.write_json_records(cm.backtest_metrics(ledger, CANDLES), f"{out}/metrics")
@@ -58,9 +56,7 @@ def run_backtest(spark: SparkSession, data: str, out: str) -> None:
 
 def run_requests(spark: SparkSession, data: str, out: str) -> None:
     catalog.backtest_request_validation(spark, data).write.mode("overwrite").parquet(f"{out}/validation")
-    ledger, metrics = catalog.request_run_ledgers(spark, data)
-    sinks.write_csv_by(ledger, f"{out}/request_ledgers", ["run_id"], ["date_kst"])
-    sinks.write_json_records(metrics, f"{out}/request_metrics")
+    catalog.request_candles(spark, data).write.mode("overwrite").parquet(f"{out}/candles")
 
 
 def run_correlations(spark: SparkSession, data: str, out: str) -> None:
@@ -74,45 +70,16 @@ def run_correlations(spark: SparkSession, data: str, out: str) -> None:
 
 def run_submission(spark: SparkSession, data: str, out: str) -> None:
     sinks.write_submission(catalog.momentum_allocations(spark, data), f"{out}/momentum_submission")
-    sinks.write_submission(catalog.ensemble_strategy(spark, data), f"{out}/ensemble_submission")
-
-
-def run_models(spark: SparkSession, data: str, out: str) -> None:
-    """Fit and save the candle classifier and regressor of every market (with training medians)."""
-    from tidemark.plans import candle_models as cm
-    from tidemark.spec import CANDLES
-
-    frame = cm.training_frame(catalog.candles(spark, data), CANDLES, 180)
-    cm.fit_market_models(frame, CANDLES).write.mode("overwrite").parquet(f"{out}/candle_models")
+    sinks.write_submission(catalog.pooled_linear_allocations(spark, data), f"{out}/linear_submission")
 
 
 def run_factor_models(spark: SparkSession, data: str, out: str) -> None:
-    """Factor backtest report, importances (top 30), least-squares coefficients, the raw member's
-    error report and the best walk-forward models."""
-    from tidemark.plans import factor_models as fm
-
-    panel = catalog.panel(spark, data)
-    scoring = catalog.scoring(spark, data)
-    ensure_checkpoint_dir(spark)
-    ledger = fm.factor_backtest(panel, catalog.FACTOR_MODEL_ROUNDS).checkpoint()
-    metrics, rolling = fm.backtest_report(ledger)
-    ledger.write.mode("overwrite").parquet(f"{out}/factor_backtest")
-    metrics.write.mode("overwrite").parquet(f"{out}/factor_backtest_metrics")
-    rolling.write.mode("overwrite").parquet(f"{out}/factor_backtest_rolling")
-    flat = metrics.filter("flat_benchmark").select("series").collect()
-    if flat:
-        import warnings
-
-        warnings.warn(f"benchmark deviation below 1e-6 for {len(flat)} series, e.g. {flat[0].series}", stacklevel=1)
-    imp = fm.feature_importance(panel, catalog.FACTOR_MODEL_ROUNDS)
-    imp.filter(F.col("rank") <= 30).write.mode("overwrite").parquet(f"{out}/top_importances")
-    fm.linear_strategy(panel, scoring)[1].write.mode("overwrite").parquet(f"{out}/linear_models")
-    fm.raw_member(panel, scoring, catalog.FACTOR_MODEL_ROUNDS)[1].write.mode("overwrite").parquet(f"{out}/raw_member_rmse")
-    fm.walk_forward_cv(panel, catalog.FACTOR_MODEL_ROUNDS)[1].write.mode("overwrite").parquet(f"{out}/walk_forward_best")
+    """The 30 most important factors and the walk-forward errors."""
+    catalog.pooled_factor_importance(spark, data).filter(F.col("rank") <= 30).write.mode("overwrite").parquet(f"{out}/top_importances")
+    catalog.pooled_walk_forward(spark, data).write.mode("overwrite").parquet(f"{out}/walk_forward")
 
 
 JOBS = {
-    "models": run_models,
     "factor_models": run_factor_models,
     "candles": run_candles,
     "features": run_features,

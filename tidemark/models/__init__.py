@@ -1 +1 @@
-"""Model fitting and scoring per series, run as grouped tasks on Spark."""
+"""Models fitted over all series with MLlib."""

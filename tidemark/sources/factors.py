@@ -52,7 +52,7 @@ SCORING_SCHEMA = T.StructType(
 
 def parse_number(text: Column) -> Column:
     """Strict text-to-double: decimal or exponent notation after trimming; anything else is NULL."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     return F.when(t.rlike(NUMBER_PATTERN), finite_or_null(t.try_cast("double")))
 
 
@@ -137,7 +137,9 @@ class StrictCastError(ValueError):
 
 def require_clean_casts(audit: DataFrame) -> None:
     """Fail when any text factor value would be lost; only the offending counts reach the driver."""
-    bad = audit.filter(F.col("n_bad") > 0).select("series", "column_name", "n_bad").limit(20).collect()
+    lost = audit.filter(F.col("n_bad") > 0).select("series", "column_name", "n_bad")
+    bad = lost.limit(20).collect()
     if bad:
+        total = lost.count()
         detail = ", ".join(f"{r.series}/{r.column_name}: {r.n_bad}" for r in bad)
-        raise StrictCastError(f"unreadable numeric text in factor columns: {detail}")
+        raise StrictCastError(f"unreadable numeric text in factor columns ({total} in all, the first {len(bad)} here): {detail}")

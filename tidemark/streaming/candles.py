@@ -67,14 +67,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
 
 def start_candle_upsert(
     spark: SparkSession, source: str, table_dir: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the upsert stream over landed Parquet files at ``source``."""
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
     writer = stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, table_dir)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -85,7 +82,7 @@ def read_candle_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current candle table (latest committed snapshot) with date_id renumbered."""
     snaps = committed_batches(spark, f"{table_dir}/snapshots")
     if not snaps:
-        schema = T.StructType([T.StructField(c, T.StringType() if c == "market" else T.DoubleType()) for c in CANDLE_COLUMNS])
+        schema = T.StructType([T.StructField(c, {"market": T.StringType(), "date_kst": T.DateType(), "date_id": T.IntegerType()}.get(c, T.DoubleType())) for c in CANDLE_COLUMNS])
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(batch_path(f"{table_dir}/snapshots", snaps[-1]))
     return number_days(rows.select("market", "date_kst", *PRICE_COLUMNS)).select(*CANDLE_COLUMNS)
