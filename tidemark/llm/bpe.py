@@ -142,7 +142,7 @@ class WordPairs:
         places = coded.indices.to_numpy()
         distinct = coded.dictionary
         ids, ends = self.encode_words(distinct)
-        starts = np.r_[0, ends[:-1]].astype(np.int64)
+        starts = np.r_[0, ends][:-1].astype(np.int64)
         for name, i in self.special.items():
             at = distinct.index(name).as_py() if self.marks is not None else -1
             if at >= 0:  # the name of a special token is one word only where it was cut out above

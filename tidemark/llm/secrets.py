@@ -100,7 +100,7 @@ def ordinary_chance(token: Column) -> Column:
     Tests: chi-squared for even use of the alphabet, Wald-Wolfowitz runs of symbols in the upper
     and lower half of the alphabet, and the correlation of neighbours.
     """
-    core = F.rtrim(F.lit("="), token)
+    core = F.rtrim(token, F.lit("="))
     alphabet = F.lit(None).cast("string")
     for pattern, symbols in reversed(ENCODINGS):
         alphabet = F.when(core.rlike(f"^{pattern}$"), symbols).otherwise(alphabet)
