@@ -125,7 +125,7 @@ def momentum_backtest(spark: SparkSession, base: str) -> DataFrame:
 
 def labelled_days(spark: SparkSession, base: str) -> DataFrame:
     """Days with a next-day return, which alone decides the split."""
-    return cf.forward_labels(candles(spark, base)).filter(F.col("y_reg").isNotNull() & F.col("bench_next").isNotNull())
+    return cf.forward_labels(candles(spark, base)).filter("labelled")
 
 
 def holdout_split(spark: SparkSession, base: str, test_days: int = 180) -> DataFrame:
