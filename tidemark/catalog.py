@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from tidemark.operators import splits, stats
 from tidemark.plans import candle_features as cf
 from tidemark.plans import candle_models as cm
+from tidemark.plans import drift
 from tidemark.plans import factor_features as ff
 from tidemark.plans import factor_models as fm
 from tidemark.plans import factor_stats as fs
 from tidemark.plans import market_stats as ms
 from tidemark.plans import momentum as mom
 from tidemark.plans import scoring as sc
+from tidemark.sources import backfill
 from tidemark.sources import candles as cs
 from tidemark.sources import factors as fa
 from tidemark.sources import requests as rq
@@ -54,6 +56,12 @@ def candle_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return cs.quarantine(cs.read_landed(spark, table(base, "candle_json")))
 
 
+def candle_backfill_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The page requests that fetch all missing and interim days."""
+    landed = cs.classify(cs.read_landed(spark, table(base, "candle_json")))
+    return backfill.plan_requests(backfill.open_days(cs.latest_fetch(landed, ("fetched_at",))))
+
+
 # Candle features ---------------------------------------------------------------------------
 
 
@@ -243,6 +251,10 @@ def align_scoring_columns(spark: SparkSession, base: str) -> DataFrame:
     return sc.align_columns(scoring(spark, base), fs.kept_columns(panel(spark, base)))
 
 
+def factor_drift(spark: SparkSession, base: str) -> DataFrame:
+    return drift.factor_drift(panel(spark, base), scoring(spark, base))
+
+
 # Candle models and backtests ---------------------------------------------------------------
 
 def _candle_predictions(spark: SparkSession, base: str, kinds=("cls", "reg")) -> DataFrame:

@@ -158,9 +158,9 @@ def number_days(candles: DataFrame, keys: tuple[str, ...] = ("market",), order:
     return candles.withColumn("date_id", (F.row_number().over(w) - 1).cast("long"))
 
 
-def latest_fetch(classified: DataFrame) -> DataFrame:
+def latest_fetch(classified: DataFrame, keep: tuple[str, ...] = PRICE_COLUMNS) -> DataFrame:
     """One row per (market, date_kst) among valid rows: latest fetched_at, then larger page_id,
-    then smaller position.
+    then smaller position.  ``keep`` names the columns besides the key.
 
     Invalid rows take part as NULL inside the aggregate instead of being filtered out first, so
     no filter is pushed into the parsing projection.
@@ -175,7 +175,7 @@ def latest_fetch(classified: DataFrame) -> DataFrame:
         ))
     ).alias("best")
     best = classified.groupBy("market", "date_kst").agg(pick).filter(F.col("best").isNotNull())
-    return best.select("market", "date_kst", *[F.col("best." + c).alias(c) for c in PRICE_COLUMNS])
+    return best.select("market", "date_kst", *[F.col("best." + c).alias(c) for c in keep])
 
 
 def ingest(landed: DataFrame) -> DataFrame:
