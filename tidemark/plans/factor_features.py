@@ -108,13 +108,3 @@ def factor_features(rows: DataFrame, keep: list[str] | None = None) -> DataFrame
 def analysis_features(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Analysis-form features (full windows, filled ratios) for correlation ranking."""
     return _features(rows, keep or [], full=True, form="analysis")
-
-
-def family_of(name: str) -> str:
-    """Feature family: first match of lag, roll_mean, roll_std, ema, then div/minus as interaction."""
-    for fam in ("lag", "roll_mean", "roll_std", "ema"):
-        if fam in name:
-            return fam
-    if "div" in name or "minus" in name:
-        return "interaction"
-    return "raw"
