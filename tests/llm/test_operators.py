@@ -113,6 +113,23 @@ def test_random_strings_pass_and_words_do_not(spark):
     assert chance[0] < 0.01 and chance[1] > 0.5 and chance[2] == 1
 
 
+def test_few_keys_are_found_among_ordinary_tokens(spark):
+    rng = random.Random(11)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(symbols, k=n)) for n in (20, 32, 32, 40, 40, 64)]  # made up for the test
+    forms = (
+        lambda w, n: f"{w[0]}-{w[1]}-{w[2]}-{w[3]}-{n}",
+        lambda w, n: f"{w[0]}/{w[1]}/{n}/{w[2]}/{w[3]}",
+        lambda w, n: w[0] + w[1].title() + w[2].title() + str(n) + w[3].title(),
+        lambda w, n: f"{w[0]}_{w[1]}_{n}_{w[2]}".upper(),
+    )
+    rows = [(i, " and ".join(rng.choice(forms)(rng.sample(WORDS, 4), rng.randrange(3000)) for _ in range(20))) for i in range(300)]
+    rows += [(1000 + i, f"the key {k} opens it") for i, k in enumerate(keys)]
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secrets.find_secrets(table(spark, rows)).collect()}
+    assert all(found[1000 + i] == [("random", 8, 8 + len(k))] for i, k in enumerate(keys))
+    assert sum(len(found[i]) for i in range(300)) <= 1
+
+
 def test_fingerprints_estimate_similarity(spark):
     rows = [(i, prose(i // 2, 300)) for i in range(12)] + ODD
     got = fingerprints.edited_fingerprints(table(spark, rows)).toPandas()

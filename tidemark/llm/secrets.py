@@ -3,14 +3,18 @@
 Known forms are assignments to secret-like names, access keys and long hexadecimal runs.  Other
 long tokens go through a battery of randomness tests over the alphabet of the encoding that their
 symbols suggest.  A token whose symbols come in runs or depend on their neighbours is not random.
-For the rest, the chi-squared statistic of the symbol counts gives the chance that an ordinary
-identifier of that length looks as even; long tokens leave less doubt.  The Benjamini-Hochberg
-procedure, run for each class of lengths over all tokens of the corpus, keeps the expected share
-of ordinary tokens among the findings below a limit.
+For the rest, two figures bound the chance that an ordinary identifier looks as random: how evenly it
+uses its symbols, which tells for long tokens, and how seldom its neighbouring symbols meet in the
+words of the corpus, which tells for short ones too.  The Benjamini-Hochberg procedure, run for each
+class of lengths over all tokens of the corpus that have an encoding, keeps the expected share of
+ordinary tokens among the findings below a limit.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +44,16 @@ ENCODINGS = (
     ("[0-9A-Za-z+/]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     ("[0-9A-Za-z_-]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
+#: Every symbol of a token, by kind.
+KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "+/_-")
+SYMBOLS = "".join(KINDS)
+#: Before any word is seen, a symbol is followed by one of its kind with this chance; that counts as
+#: much as so many words.
+SAME_KIND, PRIOR_WORDS = 0.9, 50
 #: Two symbols of an ordinary identifier agree this many times as often as random ones.
 ORDINARY = 2.0
+#: Standard deviations by which the chi-squared statistic of a random token may exceed its mean.
+EVEN = 4.0
 #: Lengths are classed by these lower bounds.
 LENGTHS = (20, 32, 64, 128)
 #: Steps of the table of p values for a factor of e.
@@ -94,18 +106,61 @@ def _normal_below(z: Column) -> Column:
     return 1 / (1 + F.exp(-z * (1.5976 + 0.070566 * z * z)))
 
 
-def ordinary_chance(token: Column) -> Column:
-    """Chance that an ordinary identifier as long as the token looks as random; 1 if it isn't random.
+def _pairs(symbols: Column) -> Column:
+    """Neighbouring values of an array, as structs ``a`` and ``b``."""
+    nexts = F.zip_with(
+        symbols, F.slice(symbols, 2, F.size(symbols)), lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    )
+    return F.filter(nexts, lambda p: p["b"].isNotNull())
 
-    Tests: chi-squared for even use of the alphabet, Wald-Wolfowitz runs of symbols in the upper
-    and lower half of the alphabet, and the correlation of neighbours.
+
+def neighbour_counts(texts: DataFrame, text: str = "text") -> dict[str, int]:
+    """In how many different words of the texts each pair of neighbouring symbols occurs.
+
+    Words that are a known form of secret don't count.  There are some 4,000 pairs at most.
     """
-    core = F.rtrim(token, F.lit("="))
+    words = texts.select(F.explode(F.split(F.col(text), "[^A-Za-z0-9+/_-]+")).alias("word")).distinct()
+    secret = F.col("word").rlike(KNOWN["access"][0]) | F.col("word").rlike(KNOWN["hex"][0])
+    pairs = F.array_distinct(F.transform(_pairs(F.split("word", "")), lambda p: F.concat(p["a"], p["b"])))
+    counted = words.where(~secret & (F.length("word") > 1)).select(F.explode(pairs).alias("pair")).groupBy("pair").count()
+    return {r["pair"]: r["count"] for r in counted.collect()}
+
+
+def neighbour_logs(counts: dict[str, int]) -> list[float]:
+    """Logarithm of the chance that one symbol of ``SYMBOLS`` follows another, row by row.
+
+    A tested token is itself among the words, so one word fewer counts for each pair.
+    """
+    logs = []
+    for a in SYMBOLS:
+        own = next(k for k in KINDS if a in k)
+        others = {b: max(0, counts.get(a + b, 0) - 1) for b in SYMBOLS}
+        total = sum(others.values()) + PRIOR_WORDS
+        for b in SYMBOLS:
+            prior = SAME_KIND / len(own) if b in own else (1 - SAME_KIND) / (len(SYMBOLS) - len(own))
+            logs.append(math.log((others[b] + PRIOR_WORDS * prior) / total))
+    return logs
+
+
+def _alphabet(core: Column) -> Column:
+    """Symbols of the encoding that a token without padding suggests; null if there is none."""
     alphabet = F.lit(None).cast("string")
     for pattern, symbols in reversed(ENCODINGS):
         alphabet = F.when(core.rlike(f"^{pattern}$"), symbols).otherwise(alphabet)
-    coded = core.rlike("[0-9]") & core.rlike("[A-Za-z]")
-    facts = F.struct(core.alias("core"), F.when(coded, alphabet).alias("alphabet"))
+    return F.when(core.rlike("[0-9]") & core.rlike("[A-Za-z]"), alphabet)
+
+
+def ordinary_chance(token: Column, counts: dict[str, int] | None = None) -> Column:
+    """Chance that an ordinary identifier as long as the token looks as random; 1 if it isn't random.
+
+    Tests: chi-squared for even use of the alphabet, Wald-Wolfowitz runs of symbols in the upper
+    and lower half of the alphabet, the correlation of neighbours, and the likelihood of the
+    token's neighbours in ordinary words (``neighbour_counts``) against that in random strings.  An
+    ordinary token has a ratio of r or less with a chance of at most r.
+    """
+    core = F.rtrim(token, F.lit("="))
+    facts = F.struct(core.alias("core"), _alphabet(core).alias("alphabet"))
+    logs = F.lit(np.array(neighbour_logs(counts or {})))
 
     def tested(x: Column) -> Column:
         n, size = F.length(x["core"]).cast("double"), F.length(x["alphabet"]).cast("double")
@@ -113,7 +168,13 @@ def ordinary_chance(token: Column) -> Column:
         counts = F.transform(
             F.split(x["alphabet"], ""), lambda c: n - F.length(F.replace(x["core"], c, F.lit("")))
         )
-        return F.struct(n.alias("n"), size.alias("size"), places.alias("places"), counts.alias("counts"))
+        symbols = F.transform(F.split(x["core"], ""), lambda c: F.instr(F.lit(SYMBOLS), c) - 1)
+        ordinary = F.aggregate(
+            _pairs(symbols), F.lit(0.0), lambda s, p: s + F.get(logs, p["a"] * len(SYMBOLS) + p["b"]) + F.log(size)
+        )
+        return F.struct(
+            n.alias("n"), size.alias("size"), places.alias("places"), counts.alias("counts"), ordinary.alias("ordinary")
+        )
 
     def judged(x: Column) -> Column:
         n, size = x["n"], x["size"]
@@ -124,12 +185,7 @@ def ordinary_chance(token: Column) -> Column:
         even = _normal_below((chi - free - excess) / F.sqrt(2 * (free + 2 * excess)))
 
         middle = (size + 1) / 2
-        nexts = F.zip_with(
-            x["places"],
-            F.slice(x["places"], 2, F.size(x["places"])),
-            lambda a, b: F.struct(a.alias("a"), b.alias("b")),
-        )
-        pairs = F.filter(nexts, lambda p: p["b"].isNotNull())
+        pairs = _pairs(x["places"])
         high = total(x["places"], lambda p: F.when(p > middle, 1.0).otherwise(0.0))
         low = n - high
         runs = 1 + total(pairs, lambda p: F.when((p["a"] > middle) != (p["b"] > middle), 1.0).otherwise(0.0))
@@ -140,7 +196,11 @@ def ordinary_chance(token: Column) -> Column:
         together = total(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean))
         serial_z = F.try_divide(together, spread) * F.sqrt(n)
         mixed = (F.abs(runs_z) < 3) & (F.abs(serial_z) < 3)
-        return F.when(mixed, F.greatest(even, F.lit(1e-12))).otherwise(1.0)
+        # neighbours that ordinary words lack tell nothing of a token that repeats a few symbols
+        fits = chi - free < EVEN * F.sqrt(2 * free)
+        # the smaller of two chances, hence twice
+        either = 2 * F.least(even, F.when(fits, F.exp(F.least(x["ordinary"], F.lit(0.0)))).otherwise(1.0))
+        return F.when(mixed, F.least(F.greatest(either, F.lit(1e-12)), F.lit(1.0))).otherwise(1.0)
 
     known = F.filter(F.array(facts), lambda x: x["alphabet"].isNotNull())
     return F.coalesce(F.get(F.transform(F.transform(known, tested), judged), F.lit(0)), F.lit(1.0))
@@ -194,13 +254,15 @@ def find_secrets(docs: DataFrame, rate: float = 0.05, text: str = "text", keep:
         "_other",
         lambda o: ~F.exists(F.col("_known"), lambda k: (k["start"] < o["end"]) & (k["end"] > o["start"])),
     )
+    coded = F.filter(apart, lambda o: _alphabet(F.rtrim(o["token"], F.lit("="))).isNotNull())
+    counts = neighbour_counts(docs, text)
     tested = F.transform(
-        apart,
+        coded,
         lambda o: F.struct(
             o["start"].alias("start"),
             o["end"].alias("end"),
             _length_class(F.length(o["token"])).alias("length_class"),
-            F.floor(-F.log(ordinary_chance(o["token"])) * STEPS).alias("step"),
+            F.floor(-F.log(ordinary_chance(o["token"], counts)) * STEPS).alias("step"),
         ),
     )
     scored = kept(found.withColumn("_known", known).select(*keep, "_known", tested.alias("_tested")))
