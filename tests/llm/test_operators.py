@@ -139,6 +139,20 @@ def test_fingerprints_estimate_similarity(spark):
     assert got.near_edited.between(0, 1).all()
 
 
+def test_repeated_passages_weigh_more(spark):
+    passage, rest = prose(1, 40), prose(2, 400)
+    texts = [(1, f"{passage} {rest}"), (2, " ".join([passage] * 50 + [rest])), (3, "a b c d e a b c d e a")]
+    terms = fingerprints.text_terms(table(spark, texts), ["doc_id"], "text")
+    third = sorted(r.weight for r in terms.where("doc_id = 3").collect())
+    assert third == [6, 6, 6, 12, 12]  # seven runs, two of them twice
+    samples = fingerprints.sample_places(terms, ["doc_id"], 512)
+    one, many = (r["sample"] for r in samples.where("doc_id < 3").orderBy("doc_id").collect())
+    weights = [{r.term: r.weight for r in terms.where(f"doc_id = {i}").collect()} for i in (1, 2)]
+    both = [[w.get(t, 0) for w in weights] for t in weights[0].keys() | weights[1].keys()]
+    exact = sum(map(min, both)) / sum(map(max, both))
+    assert exact < 0.25 and np.mean(np.equal(one, many)) == pytest.approx(exact, abs=0.08)
+
+
 def test_url_rules_and_reputation(spark):
     rules = [url_filter.Rule("block", "bad.test", "/x/"), url_filter.Rule("allow", "good.test", "/")]
     urls = ["http://A.bad.test/x/1?q"] * 40 + ["http://a.bad.test/y", "https://good.test/#f", "nothing", None, "http://notgood.test/"]

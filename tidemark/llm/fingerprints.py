@@ -1,7 +1,7 @@
 """Fingerprints of documents by consistent weighted sampling.
 
-The terms of a text are its different runs of five words, weighted by their letters, since a run of
-long words says more than one of short ones.  Each place of a fingerprint draws one term with its
+The terms of a text are its different runs of five words, weighted by how often they occur and by their
+letters, since a run of long words says more than one of short ones.  Each place of a fingerprint draws one term with its
 weight, by gamma-distributed numbers that depend on the term and the place alone.  Two texts agree in
 a place with a chance equal to their generalised Jaccard similarity: the sum of the smaller weights
 of all terms over that of the larger ones.
@@ -64,15 +64,46 @@ def sample_places(terms: DataFrame, keys: list[str], places: int = PLACES) -> Da
     return drawn.groupBy(*keys).agg(F.flatten(F.transform(gathered, lambda p: p["values"])).alias("sample"))
 
 
+def _counted(terms: Column) -> Column:
+    """Different terms of an array, each with the sum of its weights."""
+
+    def starts(x: Column) -> Column:
+        first = lambda i: (i == 0) | (F.get(x, i)["term"] != F.get(x, F.greatest(i - 1, F.lit(0)))["term"])
+        at = F.filter(F.sequence(F.lit(0), F.size(x) - 1), first)
+        return F.struct(x.alias("terms"), at.alias("at"), F.slice(at, 2, F.size(at)).alias("ends"))
+
+    def summed(x: Column) -> Column:
+        def one(begin: Column, end: Column) -> Column:
+            term = F.get(x["terms"], begin)
+            times = F.coalesce(end, F.size(x["terms"])) - begin
+            return F.struct(term["term"].alias("term"), (term["weight"] * times).alias("weight"))
+
+        return F.zip_with(x["at"], x["ends"], one)
+
+    # one-element arrays, so that each step is computed once
+    return F.get(F.transform(F.transform(F.array(F.sort_array(terms)), starts), summed), F.lit(0))
+
+
 def text_terms(texts: DataFrame, keys: list[str], text: str, size: int = TERM_WORDS) -> DataFrame:
-    """Terms of every text for ``sample_places``; a text of fewer words is one term."""
+    """Different terms of every text for ``sample_places``; a text of fewer words is one term.
+
+    They are counted within the text's own row, without a shuffle, and only if some are repeated.
+    """
     words = F.split(F.btrim(F.col(text), F.lit(" \t\n\v\f\r")), r"[\x20\x09-\x0D]+")
     split = texts.select(*keys, words.alias("_words"))
     count = F.greatest(F.size("_words") - size + 1, F.lit(1))
     run = [f"_{i}" for i in range(size)]
     runs = F.arrays_zip(*(F.slice("_words", i + 1, count).alias(c) for i, c in enumerate(run)))
-    letters = sum((F.coalesce(F.length(c), F.lit(0)) for c in run), F.lit(1))
-    return split.select(*keys, F.inline(runs)).select(*keys, F.xxhash64(*run).alias("term"), letters.alias("weight"))
+    hashed = F.transform(
+        runs,
+        lambda r: F.struct(
+            F.xxhash64(*(r[c] for c in run)).alias("term"),
+            sum((F.coalesce(F.length(r[c]), F.lit(0)) for c in run), F.lit(1)).cast("long").alias("weight"),
+        ),
+    )
+    terms = split.select(*keys, hashed.alias("_terms"))
+    repeated = F.size(F.array_distinct("_terms.term")) < F.size("_terms")
+    return terms.select(*keys, F.inline(F.when(repeated, _counted(F.col("_terms"))).otherwise(F.col("_terms"))))
 
 
 def likeness(a: Column, b: Column) -> Column:
