@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import os
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -169,6 +170,35 @@ def test_quality_rules(spark):
     assert judged[1].n_words == 0 and not judged[1].kept and judged[30].base_failed and judged[7].n_repeat_words == 16_000
 
 
+def test_garbled_text_fails_in_every_script(spark):
+    common = {
+        "armenian": "և է որ ես դու մենք տուն ջուր օր մարդ գիրք լավ մեծ նոր",
+        "hebrew": "של את על לא הוא היא אני בית מים יום ספר טוב גדול חדש",
+        "arabic": "في من على إلى هذا التي كان بيت ماء يوم كتاب جديد كبير الناس",
+        "devanagari": "के में है और की से को यह घर पानी दिन किताब नया लोग",
+        "bengali": "এবং এই করে থেকে জন্য আমি তুমি বাড়ি জল দিন বই নতুন মানুষ ভালো",
+        "tamil": "ஒரு இந்த மற்றும் என்று நான் வீடு தண்ணீர் நாள் புத்தகம் புதிய மக்கள் நல்ல",
+        "telugu": "ఒక ఈ మరియు నేను ఇల్లు నీరు రోజు కొత్త మంచి ప్రజలు వారు అని",
+        "thai": "และ ที่ ใน การ เป็น บ้าน น้ำ วัน หนังสือ ใหม่ คน ดี มาก ไม่",
+        "georgian": "და არის რომ მე შენ სახლი წყალი დღე წიგნი ახალი ხალხი კარგი",
+        "han": "我们，是的 中国 今天 天气 很好 他们在 学生 工作。 时间 这个 地方 可以",
+        "hangul": "그리고 나는 이것은 사람 집 물 오늘 책 새로운 좋은 시간 학교 우리 있다",
+        "signs": "12 7.5 2024 3,1 88 410 5.25 19 63 0.4 1,000 72",
+    }
+    bounds = [*fertility.SCRIPTS.values(), 0x110000]
+    rng, rows = random.Random(4), []
+    for i, (script, words) in enumerate(common.items()):
+        begin = fertility.SCRIPTS[script]
+        end = min(bounds[bounds.index(begin) + 1], begin + 0x7000)
+        kinds = "S" if script == "signs" else "LM"
+        letters = [chr(c) for c in range(begin, end) if unicodedata.category(chr(c))[0] in kinds]
+        rows.append((2 * i, " ".join(rng.choices(words.split(), k=150))))
+        rows.append((2 * i + 1, " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(150))))
+    judged = {r.doc_id: r for r in fertility.judge_quality(table(spark, rows)).collect()}
+    wrong = [(script, judged[k]) for i, script in enumerate(common) for k in (2 * i, 2 * i + 1) if judged[k].kept != (k % 2 == 0)]
+    assert not wrong
+
+
 def test_discriminant_separates(spark):
     rows = [(i, prose(i, 60 + i) if i % 2 else "### " * (30 + i)) for i in range(80)]
     measured = quality.kept_statistics(table(spark, rows + ODD)).withColumn("label", F.col("doc_id") % 2)

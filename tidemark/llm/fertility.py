@@ -43,11 +43,24 @@ SCRIPTS = {
     "latin": 0x41,
     "greek": 0x370,
     "cyrillic": 0x400,
-    "other": 0x530,
+    "armenian": 0x530,
     "hebrew": 0x590,
     "arabic": 0x600,
-    "indic": 0x900,
-    "asian": 0xE00,
+    "other": 0x700,
+    "devanagari": 0x900,
+    "bengali": 0x980,
+    "gurmukhi": 0xA00,
+    "gujarati": 0xA80,
+    "odia": 0xB00,
+    "tamil": 0xB80,
+    "telugu": 0xC00,
+    "kannada": 0xC80,
+    "malayalam": 0xD00,
+    "sinhala": 0xD80,
+    "thai": 0xE00,
+    "asian": 0xE80,
+    "georgian": 0x10A0,
+    "asian more": 0x1100,
     "latin more": 0x1E00,
     "signs": 0x2000,
     "han": 0x2E80,
@@ -72,8 +85,28 @@ BANDS = {
     "latin more": Band(1.2, 8.0, 0.1, 0.4),
     "greek": Band(0.8, 6.0, 0.1, 0.4),
     "cyrillic": Band(1.2, 8.0, 0.05, 0.4),
+    # the share of byte tokens lies between that of program messages and of random letters of the script
+    "armenian": Band(0.55, 8.0, 0.45, 0.3),
+    "hebrew": Band(0.6, 8.0, 0.3, 0.3),
+    "arabic": Band(0.55, 8.0, 0.45, 0.3),
+    "devanagari": Band(0.3, 8.0, 0.5, 0.3),
+    "bengali": Band(0.3, 8.0, 0.6, 0.3),
+    "gujarati": Band(0.18, 8.0, 0.87, 0.2),
+    "tamil": Band(0.25, 8.0, 0.6, 0.3),
+    "telugu": Band(0.2, 8.0, 0.76, 0.3),
+    "kannada": Band(0.2, 8.0, 0.71, 0.3),
+    "malayalam": Band(0.18, 8.0, 0.88, 0.2),
+    "sinhala": Band(0.2, 8.0, 0.79, 0.3),
+    "thai": Band(0.5, 8.0, 0.25, 0.3),
+    "georgian": Band(0.6, 8.0, 0.4, 0.3),
+    "signs": Band(0.1, 8.0, 0.5, 0.3),
+    "han": Band(0.4, 8.0, 0.67, 0.3),
+    "hangul": Band(0.45, 8.0, 0.65, 0.3),
+    # ordinary text is spelled in bytes as much as random letters are
+    "gurmukhi": Band(0.1, 8.0, 1.0, 0.2),
+    "odia": Band(0.1, 8.0, 1.0, 0.2),
 }
-#: For scripts that the vocabulary spells in bytes to a great part.
+#: For scripts without bands of their own.
 ANY_BAND = Band(0.2, 8.0, 1.0, 0.3)
 
 
@@ -111,6 +144,14 @@ def text_facts(text: str, words: list[str]) -> TextFacts:
     )
 
 
+def script_code(word: str) -> int:
+    """The highest code point; that of the letters if signs or wide forms stand with them."""
+    code = max(map(ord, word))
+    if SCRIPTS["signs"] <= code < SCRIPTS["han"] or code >= SCRIPTS["rest"]:
+        return max((ord(c) for c in word if c.isalpha()), default=code)
+    return code
+
+
 class Pieces:
     """A SentencePiece vocabulary applied to words."""
 
@@ -135,7 +176,7 @@ class Pieces:
         sizes = np.fromiter(map(len, cut), np.int64, len(cut))
         ids = np.fromiter(chain.from_iterable(cut), np.int32, int(sizes.sum()))
         starts = np.cumsum(sizes) - sizes
-        codes = np.fromiter((max(map(ord, w)) for w in distinct), np.int64, len(distinct))
+        codes = np.fromiter(map(script_code, distinct), np.int64, len(distinct))
         letters = np.fromiter((len(w) if w.isalnum() else sum(map(str.isalnum, w)) for w in distinct), np.int64, len(distinct))
         names = list(SCRIPTS)
         scripts = np.searchsorted(list(SCRIPTS.values()), codes, side="right")
