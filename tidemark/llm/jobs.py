@@ -1,7 +1,7 @@
 """Jobs over a folder of tables: each applies one text operator to a whole table.
 
-Tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and ``pages``
-(page_id, url).
+Tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages``
+(page_id, url) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, fertility, fingerprints, jaccard_join, language, mixing, quality, secrets, toxicity, url_filter
+from tidemark.llm import (
+    alignment, bpe, fertility, fingerprints, jaccard_join, language, mixing, nearest, quality, secrets, toxicity, url_filter, vector_codes,
+)
 from tidemark.llm.url_filter import Rule
 
 URL_RULES = (
@@ -127,3 +129,21 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar documents that every document belongs to."""
     return jaccard_join.similar_documents(_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all embeddings, their errors, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings", "vec_id", "embedding", "label"))
+    digest = F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256")
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return alignment.align_tokenizers(_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, every: int = 50) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by ``every``."""
+    vectors = _table(spark, folder, "embeddings", "vec_id", "embedding")
+    return nearest.nearest_vectors(vectors, vectors.where(F.col("vec_id") % every == 0))
