@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import kept
+from tidemark.llm.tables import Stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,9 +14,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes pass their smallest neighbour on to the larger and to the smaller ones in turn, which
     shortens paths by about half each time.  Only edges are shuffled, and minima are taken before.
     """
-    edges = kept(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    stored = Stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
+        edges = stored.rows
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("_b")).select("a", F.least("a", "_b").alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -24,7 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         star = larger.union(least.select("a", "least")).where("a <> b").distinct()
         least = star.groupBy("a").agg(F.min("b").alias("least"))
         smaller = star.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = kept(smaller.union(least).where("a <> b").distinct())
+        last, stored = stored, Stored(smaller.union(least).where("a <> b").distinct())
+        last.drop()
+        edges = stored.rows
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

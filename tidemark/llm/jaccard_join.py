@@ -4,13 +4,14 @@ Sets of similar size that differ in at most H elements agree on at least one of
 fixed rule splits all possible elements into parts.  So each set is cut into parts by a hash, more of
 them for larger sets, and indexed by the contents of each part.
 
-Costs decide how an index entry is used.  Few sets share an ordinary entry, and all of them are
-compared.  Entries that many sets share would cost too much, so there are some spare parts: two similar
-sets agree on a part with an ordinary entry, unless both have more costly or empty parts than there are
-spare ones.  Such sets are compared with one set per costly entry first, which joins large groups of
-copies.  What may still link different groups is found by a second, exact index over these sets alone:
-their rarest elements, as similar sets share one of those.  Every candidate is verified on the sets
-themselves.
+Costs decide how an index entry is used.  Few sets share an ordinary entry, and all of them become
+pairs.  Entries that many sets share would cost too much, so there are some spare parts: two similar sets
+agree on one part more than there are spare ones, less those that are costly or empty in both.  Only pairs
+that agree as often, and whose sizes allow it, are candidates.  Where that leaves nothing to ask for, since
+both sets have more costly or empty parts than spare ones, each set is compared with the one that it agrees
+with most, which joins large groups of copies.  What may still link different groups is found by a second,
+exact index over these sets alone: their rarest elements, as similar sets share one of those.  Every
+candidate is verified on the sets themselves.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 
 from tidemark.llm.batches import text_slices
 from tidemark.llm.components import connected_components
+from tidemark.llm.tables import Stored
 from tidemark.llm.words import broadcast_if_small, kept
 
 RUN = 5
@@ -152,6 +154,15 @@ def _distinct(*columns: np.ndarray) -> list[np.ndarray]:
     return [c[new] for c in columns]
 
 
+def _counted(*columns: np.ndarray) -> list[np.ndarray]:
+    """Distinct rows like ``_distinct``, and how often each occurs."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return [*(c[new] for c in columns), np.diff(np.r_[np.flatnonzero(new), len(order)])]
+
+
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each place of a sorted array, where its run of equal values starts and how long it is."""
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, dtype=np.int64)
@@ -159,14 +170,27 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(starts, sizes), np.repeat(sizes, sizes)
 
 
-FOUND = T.StructType([T.StructField(n, T.LongType()) for n in ("a", "b", "up", "spare", "costly")])
+FOUND = T.StructType([T.StructField(n, T.LongType()) for n in ("a", "b", "up", "size", "spare", "empty", "costly", "agreed")])
+
+
+def _found(**columns: np.ndarray) -> pa.RecordBatch:
+    """What a slice or bucket tells of its sets and pairs, as rows of ``FOUND``.
+
+    Without b, a row is about the set a in its own band (up = 0) or the one above: its size, the band's spare
+    parts, and the empty and costly parts of the set.  With b, it says on how many ordinary (``agreed``) and
+    ``costly`` entries the pair agrees, with a in band up // 2 and b in band up % 2.
+    """
+    count = len(columns["a"])
+    arrays = [pa.array(np.asarray(columns[n], dtype=np.int64)) if n in columns else pa.nulls(count, pa.int64()) for n in FOUND.names]
+    return pa.RecordBatch.from_arrays(arrays, FOUND.names)
 
 
-def _found(a, b, up=None, spare=None, costly=None) -> pa.RecordBatch:
-    """Candidate pairs (a, b), or without b the costly or empty parts and spare parts of a set."""
-    none = pa.nulls(len(a), pa.int64())
-    columns = [none if c is None else pa.array(np.asarray(c, dtype=np.int64)) for c in (a, b, up, spare, costly)]
-    return pa.RecordBatch.from_arrays(columns, FOUND.names)
+def _agreeing(first: np.ndarray, second: np.ndarray, first_up: np.ndarray, second_up: np.ndarray) -> list[np.ndarray]:
+    """Pairs of different sets with the smaller id first, their bands, and on how many entries they agree."""
+    swap = first > second
+    up = np.where(swap, 2 * second_up + first_up, 2 * first_up + second_up)
+    apart = first != second
+    return _counted(np.minimum(first, second)[apart], np.maximum(first, second)[apart], up[apart])
 
 
 BUCKETS = T.StructType(
@@ -186,17 +210,18 @@ def _packed(buckets: int):
             ids, sets = ids[some], [sets[first[i]] for i in some]
             keys, owners, empty = _entries(sets, ids)
             keys, owners = _distinct(keys, owners)
-            starts, sizes = _runs(keys)
+            starts, _ = _runs(keys)
             # of a key with many sets in this slice alone, enough go on to show that it is costly
             held = np.arange(len(keys)) - starts > FEW
             bands = np.searchsorted(FIRSTS, [len(s) for s in sets], side="right") - 1
             spare = np.stack([SPARE[bands], SPARE[bands + 1]], axis=1).ravel()
-            costly = empty + np.bincount(owners[held], minlength=len(empty))
-            pairs = _distinct(ids[owners[starts[held]] // 2], ids[owners[held] // 2])
-            side = [np.repeat(ids, 2), np.tile([0, 1], len(ids)), spare, costly]
+            costly = np.bincount(owners[held], minlength=len(empty))
+            one, other = owners[starts[held]], owners[held]
+            pairs = _agreeing(ids[one // 2], ids[other // 2], one % 2, other % 2)
+            sizes = np.repeat([len(s) for s in sets], 2)
+            side = [np.repeat(ids, 2), np.tile([0, 1], len(ids)), sizes, spare, empty, costly]
             found = np.concatenate([*pairs, *side]).astype(np.int64)
-            sizes = np.array([len(pairs[0]), len(ids) * 2], dtype=np.int64)
-            extra = sizes.tobytes() + found.tobytes()
+            extra = np.array([len(pairs[0]), len(ids) * 2], dtype=np.int64).tobytes() + found.tobytes()
 
             keys, owners = keys[~held], owners[~held]
             bucket = ((keys >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
@@ -219,7 +244,7 @@ def _packed(buckets: int):
 
 
 def _candidates(bucket: pa.Table) -> pa.Table:
-    """Candidate pairs of one bucket of entries, and how many costly entries its sets have."""
+    """How often the pairs of one bucket of entries agree, and how many costly entries its sets have."""
     keys, sets, ups, out = [], [], [], []
     for short, places, owners, extra in zip(*(bucket.column(n).to_pylist() for n in BUCKETS.names[1:])):
         own = _long(short)
@@ -229,31 +254,46 @@ def _candidates(bucket: pa.Table) -> pa.Table:
         sets.append(ids[places])
         ups.append(up[places])
         if extra:
-            numbers = np.frombuffer(extra, dtype=np.int64)
-            pairs, sides = numbers[:2]
-            numbers = numbers[2:]
-            out.append(_found(numbers[:pairs], numbers[pairs : 2 * pairs]))
-            ids, up, spare, costly = numbers[2 * pairs :].reshape(4, sides)
-            out.append(_found(ids, None, up, spare, costly))
+            pairs, sides = np.frombuffer(extra, dtype=np.int64, count=2)
+            numbers = np.frombuffer(extra, dtype=np.int64, offset=16)
+            out.append(_found(**dict(zip(("a", "b", "up", "costly"), numbers[: 4 * pairs].reshape(4, pairs)))))
+            names = ("a", "up", "size", "spare", "empty", "costly")
+            out.append(_found(**dict(zip(names, numbers[4 * pairs :].reshape(6, sides)))))
     keys, sets, ups = _distinct(np.concatenate(keys), np.concatenate(sets), np.concatenate(ups))
     starts, sizes = _runs(keys)
     few = sizes <= FEW
-    firsts, seconds = [sets[starts[~few]]], [sets[~few]]
-    for apart in range(1, FEW):
-        near = np.flatnonzero(few[:-apart] & (starts[:-apart] == starts[apart:])) if len(keys) > apart else []
-        firsts.append(sets[near])
-        seconds.append(sets[np.asarray(near, dtype=np.int64) + apart])
-    a, b = np.concatenate(firsts), np.concatenate(seconds)
-    a, b = _distinct(np.minimum(a, b)[a != b], np.maximum(a, b)[a != b])
-    out.append(_found(a, b))
-    ids, ups = sets[~few], ups[~few]
-    order = np.lexsort((ups, ids))
-    ids, ups = ids[order], ups[order]
-    new = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (ups[1:] != ups[:-1])]) if len(ids) else np.empty(0, dtype=int)
-    out.append(_found(ids[new], None, ups[new], np.zeros(len(new)), np.diff(np.r_[new, len(ids)])))
+    near = [np.empty((2, 0), dtype=np.int64)]
+    for apart in range(1, min(FEW, len(keys))):
+        one = np.flatnonzero(few[:-apart] & (starts[:-apart] == starts[apart:]))
+        near.append(np.stack([one, one + apart]))
+    one, other = np.concatenate(near, axis=1)
+    a, b, up, agreed = _agreeing(sets[one], sets[other], ups[one], ups[other])
+    out.append(_found(a=a, b=b, up=up, agreed=agreed))
+    one, other = starts[~few], np.flatnonzero(~few)
+    a, b, up, agreed = _agreeing(sets[one], sets[other], ups[one], ups[other])
+    out.append(_found(a=a, b=b, up=up, costly=agreed))
+    a, up, costly = _counted(sets[~few], ups[~few])
+    out.append(_found(a=a, up=up, costly=costly))
     return pa.Table.from_batches(out)
 
 
+def _worth_comparing(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs ``a``, ``b``, and the sets (``set_id``) that need the second index."""
+    sides = found.where("b is null").groupBy("a", "up").agg(
+        F.max("size").alias("size"), (1 + F.max("spare") - F.max("empty") - F.coalesce(F.sum("costly"), F.lit(0))).alias("needed")
+    )
+    sides = kept(sides)
+    agreed = found.where("b is not null").groupBy("a", "b", "up").agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("agreed", "costly")))
+    of = lambda name: sides.select(F.col("a").alias(name), F.col("up").alias(f"{name}_up"), F.col("size").alias(f"{name}_size"), F.col("needed").alias(f"{name}_needed"))
+    pairs = agreed.withColumn("a_up", F.floor(F.col("up") / 2)).withColumn("b_up", F.col("up") % 2)
+    pairs = pairs.join(of("a"), ["a", "a_up"]).join(of("b"), ["b", "b_up"])
+    pairs = pairs.where(5 * F.least("a_size", "b_size") >= 4 * F.greatest("a_size", "b_size"))
+    needed = F.greatest("a_needed", "b_needed")
+    pairs = kept(pairs.where((needed <= 0) | (F.col("agreed") >= needed)).select("a", "b", (needed <= 0).alias("open"), (F.col("agreed") + F.col("costly")).alias("agreed")))
+    most = pairs.where("open").groupBy("b").agg(F.max_by("a", F.struct("agreed", -F.col("a"))).alias("a")).select("a", "b")
+    return pairs.where("not open").select("a", "b").union(most).distinct(), sides.where("needed <= 0").select(F.col("a").alias("set_id")).distinct()
+
+
 def _set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, sets, ids in _slices(batches):
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(map(_short, sets), pa.binary())], ["set_id", "elements"])
@@ -379,24 +419,17 @@ def grouped_sets(docs: DataFrame) -> DataFrame:
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.select("text").mapInArrow(_packed(buckets), BUCKETS)
-    found = kept(packed.groupBy("bucket").applyInArrow(_candidates, FOUND))
-    pairs = found.where("b is not null").select("a", "b").distinct()
-    many = (
-        found.where("b is null")
-        .groupBy("a", "up")
-        .agg((F.sum("costly") - F.max("spare")).alias("over"))
-        .where("over > 0")
-        .select(F.col("a").alias("set_id"))
-        .distinct()
-    )
-    pairs, many = kept(pairs), kept(many)
+    found = Stored(packed.groupBy("bucket").applyInArrow(_candidates, FOUND))
+    pairs, many = map(kept, _worth_comparing(found.rows))
+    found.drop()
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).union(many).distinct()
     one = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
     named = documents.groupBy("set_id").agg(one.alias("one"))
     one_each = broadcast_if_small(kept(wanted.join(named, "set_id").select("one._id", "one._hash")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     sets = docs.join(one_each, same, "left_semi").select("text").mapInArrow(_set_rows, "set_id long, elements binary")
-    sets = kept(sets)
+    stored = Stored(sets)
+    sets = stored.rows
 
     # one partner for each set joins most groups; then only pairs between groups are left to compare
     first = kept(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
@@ -406,6 +439,7 @@ def grouped_sets(docs: DataFrame) -> DataFrame:
     costly = sets.join(broadcast_if_small(many), "set_id").dropDuplicates(["set_id"])
     places = _meeting_places(costly.mapInArrow(_unpacked, "set_id long, elements array<long>"), labels)
     labels = _joined(labels, _links_at(kept(places), sets))
+    stored.drop()
 
     grouped = documents.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     return grouped.select("doc_id", "text_hash", "n_shingles", F.coalesce("label", "set_id").alias("label"))
