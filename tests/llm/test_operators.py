@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, components, fertility, fingerprints, jaccard_join, language, mixing, quality, secrets, toxicity, url_filter
+from tidemark.llm import bpe, components, fertility, fingerprints, jaccard_join, language, mixing, quality, sampling, secrets, toxicity, url_filter
 from tidemark.llm.recurrent import run, run_back, starting_weights
 
 WORDS = "river stone cloud market window garden silver engine letter morning valley bridge paper winter signal".split()
@@ -230,6 +230,8 @@ def test_languages_and_toxicity_learn(spark):
     found = {r.doc_id: r for r in language.identify_languages(table(spark, rows[60:] + ODD), model).collect()}
     assert all(found[i].lang_pred == ("en" if i % 2 else "de") for i in range(60, 80))
     assert found[1].lang_pred == found[2].lang_pred == "und" and found[6].lang_pred != "und"
+    signs = language.identify_languages(table(spark, enumerate(["½ ² ① 12", "½ é"])), model).orderBy("doc_id").collect()
+    assert signs[0].lang_pred == "und" and signs[1].lang_pred != "und"
 
     insulted = [(i, prose(i) + (" blockhead " + prose(i + 500, 20) if i % 2 else "")) for i in range(120)]  # a made-up insult
     labelled = table(spark, insulted).withColumn("toxic", F.col("doc_id") % 2)
@@ -239,6 +241,16 @@ def test_languages_and_toxicity_learn(spark):
     assert scores[1] == scores[2] == 0
 
 
+def test_insults_at_the_end_of_long_texts_are_learned(spark):
+    rows = [(i, prose(i, 700) + (f" {prose(i + 500, 5)} blockhead" if i % 2 else "")) for i in range(180)]  # a made-up insult
+    labels = spark.createDataFrame([(i, i % 2 if i != 3 else None) for i in range(150)], "doc_id long, toxic int")
+    sample = sampling.sample_by_id(table(spark, rows).select("doc_id", "text"), labels, "toxic", 100)
+    assert sample.count() == 149
+    net = toxicity.train_toxicity_model(sample)
+    scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(table(spark, rows[150:]), net).collect()}
+    assert np.mean([(scores[i] > 0.5) == (i % 2 == 1) for i in range(150, 180)]) > 0.9
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "x")]).where("doc_id > 5")
     for result in (

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    alignment, bpe, fertility, fingerprints, jaccard_join, language, mixing, nearest, quality, secrets, toxicity, url_filter, vector_codes,
+    alignment, bpe, fertility, fingerprints, jaccard_join, language, mixing, nearest, quality, sampling, secrets, toxicity, url_filter, vector_codes,
 )
 from tidemark.llm.url_filter import Rule
 
@@ -82,10 +82,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _held_out(3, 1), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def toxicity_model(docs: DataFrame, spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
-    """The network, trained on labelled documents outside the held-out fold."""
+def toxicity_model(docs: DataFrame, spark: SparkSession, folder: str, per_label: int = 1500) -> toxicity.ToxicityModel:
+    """The network, trained on about ``per_label`` documents of each label outside the held-out fold."""
     labels = _table(spark, folder, "labels", "doc_id", "toxic").where(_fold(5) != 0)
-    return toxicity.train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train_toxicity_model(sampling.sample_by_id(docs.select("doc_id", "text"), labels, "toxic", per_label))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ byte a probability for each language; a document's probabilities are the means o
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ UNITS = 8
 UNDETERMINED = "und"
 #: Segments read at once: enough to keep matrices busy, few enough for the cache.
 TOGETHER = 4096
-HAS_LETTER = re.compile(r"[^\W\d_]").search
 EMPTY = 256
 
 
@@ -113,29 +111,26 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, text: str = "text", label: str = "lang", per_label: int = 400, snippets: int = 4, seed: int = 0
+    docs: DataFrame, text: str = "text", label: str = "lang", per_label: int = 400, segments_each: int = 6000, seed: int = 0
 ) -> LanguageModel:
-    """Learn from a bounded sample: about ``per_label`` documents of each language.
+    """Learn from the whole texts of a bounded sample: about ``per_label`` documents of each language.
 
-    Of each, ``snippets`` places of ``SEGMENT`` characters, spread over the text, go to training.  Null
+    Each language gives ``segments_each`` segments to training, drawn from random documents and places.  Null
     texts and labels are left out.  Without any labelled text the model knows no language.
     """
-    sample = labelled_sample(docs.select(text, label), label, per_label, text)
-    spread = F.transform(
-        F.sequence(F.lit(0), F.lit(snippets - 1)),
-        lambda i: F.substring(F.col(text), (F.length(text) * i / snippets).cast("int") + 1, F.lit(SEGMENT)),
-    )
-    rows = sample.select(F.col(label).alias("label"), F.explode(spread).alias("text")).where("text <> ''").collect()
+    sample = labelled_sample(docs, label, per_label, text)
+    rows = sample.select(F.col(label).alias("label"), F.col(text).alias("text")).where("text <> ''").collect()
     rows.sort()
     model = LanguageModel.start(sorted({r["label"] for r in rows}), seed)
     if len(model.languages) > 1:
         symbols, owner = segments([r["text"] for r in rows])
-        truth = np.array([model.languages.index(r["label"]) for r in rows])
-        # as many segments of each language, however rare it is
+        language = np.array([model.languages.index(r["label"]) for r in rows])
+        first, count = np.searchsorted(owner, np.arange(len(rows))), np.bincount(owner, minlength=len(rows))
+        # as many segments of each language, however rare it is, and of each document, however long
         rng = np.random.default_rng(seed)
-        by_label = [np.flatnonzero(truth[owner] == k) for k in range(len(model.languages))]
-        even = np.concatenate([rng.choice(x, max(map(len, by_label))) for x in by_label])
-        model.train(symbols[:, even], truth[owner][even], seed=seed)
+        chosen = np.concatenate([rng.choice(np.flatnonzero(language == k), segments_each) for k in range(len(model.languages))])
+        drawn = first[chosen] + rng.integers(0, count[chosen])
+        model.train(symbols[:, drawn], language[chosen], seed=seed)
     return model
 
 
@@ -152,7 +147,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     def labelled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text):
             texts = [t or "" for t in batch.column(text).to_pylist()]
-            known = np.array([bool(model.languages and HAS_LETTER(t)) for t in texts])
+            known = np.array([bool(model.languages and any(map(str.isalpha, t))) for t in texts])
             names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
             if known.any():
                 shares = model.predict([t for t, k in zip(texts, known) if k])

@@ -22,15 +22,12 @@ from pyspark.sql import types as T
 
 from tidemark.llm.batches import text_slices, with_columns
 from tidemark.llm.recurrent import Adam, run, run_back, starting_weights
-from tidemark.llm.sampling import labelled_sample
 
 WINDOW, STRIDE = 48, 24
 UNITS, VECTOR = 8, 12
 TRIPLES = 4096
 TOGETHER = 4096
 FIND_WORDS = re.compile(r"\w+").findall
-#: Characters of a training document; of a longer one, a part from its middle is learned from.
-TRAINING_CHARS = 4000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -126,6 +123,11 @@ class ToxicityModel:
         pooled = np.einsum("tb,tub->ub", heed, states)
         return self.output @ pooled + self.bias, live, states, heed, pooled
 
+    def logits(self, rows: Sequence[np.ndarray], columns: np.ndarray) -> np.ndarray:
+        """Logits of any number of windows, some thousands at a time."""
+        starts = range(0, columns.shape[1], TOGETHER)
+        return np.concatenate([self.read(rows, columns[:, i : i + TOGETHER])[0] for i in starts])
+
     def train(self, bags: list[list[str]], toxic: np.ndarray, steps: int = 160, seed: int = 0) -> None:
         """Fit to documents, given as words: each learns from the window that scores highest."""
         rng = np.random.default_rng(seed)
@@ -142,7 +144,7 @@ class ToxicityModel:
             shown = np.concatenate([~np.repeat(hide[0], VECTOR, 1), ~np.repeat(hide[1], VECTOR, 1), hide[0] >= 0], axis=1)
             features *= shown
             rows = [features @ x for x in self.inputs]
-            logits = self.read(rows, columns)[0]
+            logits = self.logits(rows, columns)
             worst = np.lexsort((-logits, owner))
             worst = worst[np.r_[True, np.diff(owner[worst]) > 0]]
             columns, truth = columns[:, worst], toxic[batch][owner[worst]]
@@ -165,8 +167,11 @@ class ToxicityModel:
                 to_features += to_rows @ self.inputs[d].T
             to_features *= shown
             to_words, to_triples = np.zeros_like(self.word_vectors), np.zeros_like(self.triple_vectors)
-            np.add.at(to_words, numbers, to_features[:, :VECTOR])
-            np.add.at(to_triples, triples, np.repeat(to_features[:, VECTOR:-1] / sizes[:, None], sizes, axis=0))
+            read = np.zeros(len(distinct), dtype=bool)  # words of the other windows have no gradient
+            read[columns[columns >= 0]] = True
+            np.add.at(to_words, numbers[read], to_features[read, :VECTOR])
+            to_triple = to_features[read, VECTOR:-1] / sizes[read, None]
+            np.add.at(to_triples, triples[np.repeat(read, sizes)], np.repeat(to_triple, sizes[read], axis=0))
             optimizer.step(
                 [
                     to_words, to_triples, *inputs, *weights,
@@ -188,9 +193,7 @@ class ToxicityModel:
         features = self.word_inputs(coded.dictionary.to_pylist())[0]
         rows = [features @ x for x in self.inputs]
         columns, owner = windows(coded.indices.to_numpy(), stops)
-        for i in range(0, columns.shape[1], TOGETHER):
-            logits = self.read(rows, columns[:, i : i + TOGETHER])[0].astype(np.float64)
-            np.maximum.at(scores, owner[i : i + TOGETHER], 1 / (1 + np.exp(-logits)))
+        np.maximum.at(scores, owner, 1 / (1 + np.exp(-self.logits(rows, columns).astype(np.float64))))
         return scores
 
 
@@ -210,19 +213,14 @@ def telling_words(bags: Sequence[list[str]], toxic: Sequence[int], least: float
     return found
 
 
-def train_toxicity_model(
-    docs: DataFrame, text: str = "text", label: str = "toxic", per_label: int = 1500, seed: int = 0
-) -> ToxicityModel:
-    """Learn from a bounded sample: about ``per_label`` documents with label 1 and as many with 0.
+def train_toxicity_model(sample: DataFrame, text: str = "text", label: str = "toxic", seed: int = 0) -> ToxicityModel:
+    """Learn from the whole texts of a bounded sample of documents, labelled 1 (toxic) or 0.
 
-    Null labels are left out.  If either label is missing, the model scores every text 0.
+    Each document teaches by the window that scores highest, wherever in the text that is.  Null labels and
+    texts without words are left out.  If either label is missing, the model scores every text 0.
     """
-    sample = labelled_sample(docs.select(text, label), label, per_label, text)
-    part = F.substring(
-        text, F.greatest(F.lit(1), F.floor((F.length(text) - TRAINING_CHARS) / 2)).cast("int"), F.lit(TRAINING_CHARS)
-    )
-    rows = sample.select(F.col(label).cast("int").alias("toxic"), part.alias("text")).collect()
-    rows.sort()
+    rows = sample.where(F.col(label).isNotNull()).select(F.col(label).cast("int").alias("toxic"), F.col(text).alias("text")).collect()
+    rows.sort(key=lambda r: (r["toxic"], r["text"] or ""))
     pairs = [(words, r["toxic"]) for r in rows if (words := words_of(r["text"]))]
     toxic = np.array([t for _, t in pairs], dtype=np.int64)
     bags = [words for words, _ in pairs]
