@@ -257,17 +257,32 @@ def factor_drift(spark: SparkSession, base: str) -> DataFrame:
 
 # Candle models and backtests ---------------------------------------------------------------
 
-def _candle_predictions(spark: SparkSession, base: str, kinds=("cls", "reg")) -> DataFrame:
-    return cm.predictions(cm.training_frame(candles(spark, base), CANDLES, 180), CANDLES, kinds)
+_FITTED: dict[tuple, object] = {}
+
+
+def _once(spark: SparkSession, base: str, name: str, fit):
+    """What ``fit`` returns, computed once per session and folder: several jobs share a model."""
+    key = (spark.sparkContext.applicationId, base, name)
+    if key not in _FITTED:
+        _FITTED[key] = fit()
+    return _FITTED[key]
+
+
+def _candle_predictions(spark: SparkSession, base: str, kinds=("cls", "reg"), trees: int | None = None) -> DataFrame:
+    frame = _once(spark, base, "candle rows", lambda: cm.training_frame(candles(spark, base)))
+    missing = tuple(k for k in kinds if (spark.sparkContext.applicationId, base, f"candle {k} {trees}") not in _FITTED)
+    fitted = cm.fit_models(frame, missing, trees) if missing else {}
+    models = {k: _once(spark, base, f"candle {k} {trees}", lambda: fitted.get(k)) for k in kinds}
+    return cm.predictions(frame, {k: m for k, m in models.items() if m is not None})
 
 
 def pooled_direction_model(spark: SparkSession, base: str) -> DataFrame:
-    """One classifier for all markets: P(up) for every market's test rows."""
+    """One classifier for all markets: P(up) for the rows of the test dates."""
     return _candle_predictions(spark, base, ("cls",)).select("market", "date_kst", F.col("prediction").alias("p_up"))
 
 
 def pooled_return_model(spark: SparkSession, base: str) -> DataFrame:
-    """One regressor for all markets: the next day's return for every market's test rows."""
+    """One regressor for all markets: the next day's return for the rows of the test dates."""
     return _candle_predictions(spark, base, ("reg",)).select("market", "date_kst", F.col("prediction").alias("r_hat"))
 
 
@@ -276,9 +291,14 @@ def pooled_backtest_ledger(spark: SparkSession, base: str) -> DataFrame:
     return cm.ledger_view(cm.backtest_ledgers(_candle_predictions(spark, base), CANDLES), ["market", "model"])
 
 
-def pooled_backtest_metrics(spark: SparkSession, base: str) -> DataFrame:
+def pooled_backtest_metrics(spark: SparkSession, base: str, trees: int | None = None) -> DataFrame:
     """Metrics of both models' backtests, per market."""
-    return cm.backtest_metrics(cm.backtest_ledgers(_candle_predictions(spark, base), CANDLES), CANDLES, 365.0)
+    return cm.backtest_metrics(cm.backtest_ledgers(_candle_predictions(spark, base, trees=trees), CANDLES), CANDLES, 365.0)
+
+
+def portfolio_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Daily ledger of all markets in equal weights, sized by one classifier and capped as a whole."""
+    return cm.portfolio_ledger(_candle_predictions(spark, base, ("cls",))).drop("k")
 
 
 # Factor models -----------------------------------------------------------------------------
@@ -293,8 +313,28 @@ def pooled_factor_importance(spark: SparkSession, base: str) -> DataFrame:
     return fm.factor_importance(panel(spark, base))
 
 
-def pooled_walk_forward(spark: SparkSession, base: str) -> DataFrame:
-    return fm.walk_forward(panel(spark, base))
+def _walk_forward(spark: SparkSession, base: str, trees: int | None = None) -> fm.WalkForward:
+    return _once(spark, base, f"walk forward {trees}", lambda: fm.walk_forward(panel(spark, base), trees))
+
+
+def pooled_walk_forward(spark: SparkSession, base: str, trees: int | None = None) -> DataFrame:
+    """Errors and correlations of one return model per fold of dates, and which fold is best."""
+    return _walk_forward(spark, base, trees).table()
+
+
+def boosted_cv_strategy(spark: SparkSession, base: str) -> DataFrame:
+    """Allocations for the feed by the best walk-forward model."""
+    return fm.cv_strategy(_walk_forward(spark, base), scoring(spark, base))
+
+
+def _direction_model(spark: SparkSession, base: str):
+    return _once(spark, base, "direction", lambda: fm.fit_direction(panel(spark, base)))
+
+
+def ensemble_strategy(spark: SparkSession, base: str) -> DataFrame:
+    """Allocations for the feed by a classifier and a regressor in fixed weights."""
+    scaled = _once(spark, base, "scaled return", lambda: fm.fit_scaled_return(panel(spark, base)))
+    return fm.ensemble_strategy(fm.feed_features(panel(spark, base), scoring(spark, base)), _direction_model(spark, base), scaled)
 
 
 def pooled_linear_allocations(spark: SparkSession, base: str) -> DataFrame:
@@ -337,3 +377,24 @@ def stream_momentum_allocations(spark: SparkSession, base: str) -> DataFrame:
     q = ss.start_momentum_stream(spark, stream_source(base, "scoring_rows"), f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out")
+
+
+def stream_factor_features(spark: SparkSession, base: str) -> DataFrame:
+    """Engineered features of the feed's rows, computed as they arrive."""
+    from tidemark.streaming import features as sf
+
+    root = _fresh(spark, "feature-stream")
+    sources = [stream_source(base, name) for name in ("factor_days", "scoring_rows")]
+    sf.start_feature_stream(spark, *sources, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return sf.read_features(spark, f"{root}/out")
+
+
+def stream_model_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Chance of a rising day and allocation of every feed row, by a saved classifier as it arrives."""
+    from tidemark.streaming import features as sf
+
+    root = _fresh(spark, "model-stream")
+    _direction_model(spark, base).save(f"{root}/model")
+    sources = [stream_source(base, name) for name in ("factor_days", "scoring_rows")]
+    sf.start_model_stream(spark, f"{root}/model", *sources, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/out").select("series", "date_id", "p_up", "allocation")

@@ -4,6 +4,7 @@
     python -m tidemark.jobs features     --data DIR --out OUT   # candle feature table
     python -m tidemark.jobs momentum     --data DIR --out OUT   # momentum ledger CSV + metrics JSON
     python -m tidemark.jobs backtest     --data DIR --out OUT   # model ledgers CSV + metrics JSON
+    python -m tidemark.jobs portfolio    --data DIR --out OUT   # equally weighted portfolio: ledger, metrics, model
     python -m tidemark.jobs requests     --data DIR --out OUT   # validated requests and their candles
     python -m tidemark.jobs correlations --data DIR --out OUT   # top 30 features + family means
     python -m tidemark.jobs submission   --data DIR --out OUT   # momentum and least-squares submissions
@@ -25,8 +26,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import catalog
+from tidemark.plans import candle_models as cm
 from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources import sinks
+from tidemark.spec import CANDLES
 
 
 def run_candles(spark: SparkSession, data: str, out: str) -> None:
@@ -44,9 +47,6 @@ def run_momentum(spark: SparkSession, data: str, out: str) -> None:
 
 
 def run_backtest(spark: SparkSession, data: str, out: str) -> None:
-    from tidemark.plans import candle_models as cm
-    from tidemark.spec import CANDLES
-
     ensure_checkpoint_dir(spark)
     # both outputs reuse the stored predictions, also after an executor is lost
     ledger = cm.backtest_ledgers(catalog._candle_predictions(spark, data).checkpoint(), CANDLES)
@@ -54,6 +54,17 @@ def run_backtest(spark: SparkSession, data: str, out: str) -> None:
     sinks.write_json_records(cm.backtest_metrics(ledger, CANDLES), f"{out}/metrics")
 
 
+def run_portfolio(spark: SparkSession, data: str, out: str) -> None:
+    """Ledger and metrics of the portfolio, and the model with its fill values in a new folder."""
+    frame = cm.training_frame(catalog.candles(spark, data))
+    models = cm.fit_models(frame, ("cls",))
+    ledger = cm.portfolio_ledger(cm.predictions(frame, models))
+    sinks.write_json_records(cm.portfolio_metrics(ledger), f"{out}/portfolio_metrics")
+    ledger.write.mode("overwrite").option("header", True).csv(f"{out}/portfolio_ledger")
+    for kind, model in models.items():
+        model.save(f"{out}/{kind}_model")
+
+
 def run_requests(spark: SparkSession, data: str, out: str) -> None:
     catalog.backtest_request_validation(spark, data).write.mode("overwrite").parquet(f"{out}/validation")
     catalog.request_candles(spark, data).write.mode("overwrite").parquet(f"{out}/candles")
@@ -71,6 +82,7 @@ def run_correlations(spark: SparkSession, data: str, out: str) -> None:
 def run_submission(spark: SparkSession, data: str, out: str) -> None:
     sinks.write_submission(catalog.momentum_allocations(spark, data), f"{out}/momentum_submission")
     sinks.write_submission(catalog.pooled_linear_allocations(spark, data), f"{out}/linear_submission")
+    sinks.write_submission(catalog.ensemble_strategy(spark, data), f"{out}/ensemble_submission")
 
 
 def run_factor_models(spark: SparkSession, data: str, out: str) -> None:
@@ -85,6 +97,7 @@ JOBS = {
     "features": run_features,
     "momentum": run_momentum,
     "backtest": run_backtest,
+    "portfolio": run_portfolio,
     "requests": run_requests,
     "correlations": run_correlations,
     "submission": run_submission,

@@ -30,6 +30,19 @@ def holdout_split(rows: DataFrame, spec: SeriesSpec, test_days: int | str = 180,
     return out.withColumn("split", F.when(F.col("_from_end") <= td, "test").otherwise("train")).drop("_n", "_from_end")
 
 
+def split_by_date(rows: DataFrame, date: str, test_days: int = 180, min_train: int = 60) -> DataFrame:
+    """One cut for all series: rows of the ``test_days`` latest dates are 'test', those of earlier dates 'train'.
+
+    Fewer than ``test_days + min_train`` different dates give no rows.  Only the first test date reaches the
+    driver; the dates themselves are bounded by the calendar.
+    """
+    dates = rows.select(date).distinct().orderBy(F.desc(date))
+    first, count = dates.limit(test_days).agg(F.min(date), F.count(date)).first()
+    enough = count == test_days and dates.count() >= test_days + min_train
+    cut = F.when(F.col(date) >= F.lit(first), "test").otherwise("train")
+    return rows.withColumn("split", cut).where(F.lit(enough))
+
+
 def recent_rows(rows: DataFrame, spec: SeriesSpec, n: int = 800) -> DataFrame:
     """The n latest rows of each series with from_end = 1 for the latest (all rows of a shorter series)."""
     return rows.withColumn("from_end", _desc_number(spec).cast("long")).filter(F.col("from_end") <= n)

@@ -161,8 +161,15 @@ def _momentum_leg(panel: DataFrame) -> DataFrame:
 
 
 def momentum_vol_scale(panel: DataFrame, ratio: float = 1.2) -> DataFrame:
-    """Leverage scale min(1, ratio * sd(b) / sd(a * b)) per series with population deviations."""
-    rows = _momentum_leg(panel)
+    """The scale that would hold the momentum strategy's volatility, per series."""
+    return vol_scale(_momentum_leg(panel), ratio)
+
+
+def vol_scale(rows: DataFrame, ratio: float = 1.2) -> DataFrame:
+    """Leverage scale min(1, ratio * sd(b) / sd(a * b)) per series with population deviations.
+
+    ``rows`` hold allocations ``a`` and benchmark returns ``b``.
+    """
     agg = rows.groupBy("series").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.stddev_pop("b").alias("std_bench"),
