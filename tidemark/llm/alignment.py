@@ -35,7 +35,7 @@ from tidemark.llm.tables import Stored
 BYTE_RANKS, BYTE_VOCABULARY, PIECES = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Groups with more links than this are counted by distinct ids.
 LARGE = 4096
 #: A bitmap is stored bit by bit if more than one in so many documents is in it, otherwise as numbers.
