@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import os
 import random
 import re
+import time
 import unicodedata
 
 import numpy as np
@@ -106,6 +107,33 @@ def test_secrets_and_masking(spark):
     assert masked[20] == 'é [secret]" [secret] end' and masked[1] is None and masked[4] == "one"
 
 
+def test_running_totals_and_free_tokens(spark):
+    rng = random.Random(8)
+    for size in (0, 1, 255, 256, 257, 1500):
+        values = [rng.randrange(100) for _ in range(size)]
+        df = spark.createDataFrame([(values,)], "v array<int>")
+        sums = df.select(secrets.running(F.col("v"), F.lit(0), lambda a, b: a + b)).first()[0]
+        assert sums == [sum(values[: i + 1]) for i in range(size)]
+    for _ in range(20):
+        edges = sorted(rng.sample(range(400), 60))
+        tokens = list(zip(edges[::2], edges[1::2]))
+        spans = [(s, s + rng.randrange(1, 25)) for s in rng.sample(range(400), rng.randrange(9))]
+        df = spark.createDataFrame([(tokens, spans)], "t array<struct<start:int,end:int>>, s array<struct<start:int,end:int>>")
+        free = df.select(secrets.apart_from(F.col("t"), F.col("s"))).first()[0]
+        assert [tuple(t) for t in free] == [t for t in tokens if not any(s < t[1] and e > t[0] for s, e in spans)]
+
+
+def test_long_lists_of_digests_take_linear_time(spark):
+    rng, seconds = random.Random(2), []
+    for count in (100, 5_000, 20_000):
+        digests = [f"{rng.getrandbits(128):032x}" for _ in range(count)]  # made up for the test
+        start = time.time()
+        row = secrets.find_secrets(table(spark, [(1, "\n".join(digests))])).first()
+        seconds.append(time.time() - start)
+        assert [(s.start, s.end) for s in row.secrets] == [(33 * i, 33 * i + 32) for i in range(count)]
+    assert seconds[2] < 8 * seconds[1]
+
+
 def test_random_strings_pass_and_words_do_not(spark):
     rng = random.Random(3)
     random_one = "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(80))

@@ -13,6 +13,7 @@ ordinary tokens among the findings below a limit.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -56,10 +57,36 @@ ORDINARY = 2.0
 EVEN = 4.0
 #: Lengths are classed by these lower bounds.
 LENGTHS = (20, 32, 64, 128)
+#: Items of an array that are combined at once.
+PIECE = 256
 #: Steps of the table of p values for a factor of e.
 STEPS = 20
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, start: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each value of an array, all values up to it combined; ``start`` changes nothing in ``combine``.
+
+    Arrays grow by copying, so long ones are cut into pieces: the work grows with the array's size.
+    """
+    grow = lambda piece, first: F.aggregate(piece, F.array(first), lambda s, v: F.array_append(s, combine(F.element_at(s, -1), v)))
+
+    def whole(values: Column) -> Column:
+        last = F.greatest(F.floor((F.size(values) - 1) / PIECE), F.lit(0)).cast("int")
+        return _let(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * PIECE + 1, PIECE)), joined)
+
+    def joined(pieces: Column) -> Column:
+        firsts = grow(F.transform(pieces, lambda p: F.aggregate(p, start, combine)), start)
+        own = F.zip_with(pieces, F.slice(firsts, 1, F.size(pieces)), lambda p, first: F.slice(grow(p, first), 2, F.size(p)))
+        return F.flatten(own)
+
+    return _let(values, whole)
+
+
 def _found(text: Column, pattern: str, group: int, least: int) -> Column:
     """Matches that count, as structs of start, end (code points) and token.
 
@@ -68,21 +95,33 @@ def _found(text: Column, pattern: str, group: int, least: int) -> Column:
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
     between = F.split(text, pattern, -1)
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group != 1 else matches
-    lengths = F.zip_with(between, matches, lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m).alias("own")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    lengths = F.zip_with(between, matches, lambda gap, m: F.length(gap) + F.coalesce(F.length(m), F.lit(0)))
+    ends = running(lengths, F.lit(0), lambda a, b: a + b)
+    tokens = F.zip_with(matches, counted, lambda m, t: F.struct(F.length(m).alias("own"), t.alias("token")))
+    pairs = F.zip_with(ends, tokens, lambda e, t: F.struct((e - t["own"]).alias("start"), e.alias("end"), t["token"].alias("token")))
+    return F.filter(pairs, lambda p: F.length(p["token"]) >= least)
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        end = begin + F.coalesce(x["own"], F.lit(0))
-        return F.struct(
-            end.alias("at"), F.array_append(state["spans"], F.struct(begin.alias("start"), end.alias("end"))).alias("spans")
-        )
 
-    spans = F.aggregate(lengths, start, step, lambda state: state["spans"])
-    pairs = F.zip_with(
-        spans, counted, lambda s, m: F.struct(s["start"].alias("start"), s["end"].alias("end"), m.alias("token"))
-    )
-    return F.filter(pairs, lambda p: F.length(p["token"]) >= least)
+def apart_from(tokens: Column, spans: Column) -> Column:
+    """Tokens that overlap no span.  Both are structs with start and end; tokens are in order.
+
+    With both in one order, only the largest end before a token and the smallest start after it matter.
+    """
+    item = lambda x, token: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit(token).alias("is_token"))
+    both = F.array_sort(F.concat(F.transform(spans, lambda s: item(s, False)), F.transform(tokens, lambda t: item(t, True))))
+
+    def kept_tokens(both: Column) -> Column:
+        ends = running(F.transform(both, lambda x: F.when(x["is_token"], 0).otherwise(x["end"])), F.lit(0), lambda a, b: F.greatest(a, b))
+        last = 2**31 - 1
+        starts = F.transform(F.reverse(both), lambda x: F.when(x["is_token"], last).otherwise(x["start"]))
+        starts = F.reverse(running(starts, F.lit(last), lambda a, b: F.least(a, b)))
+        free = F.zip_with(F.zip_with(both, ends, lambda x, e: F.struct(x.alias("x"), e.alias("e"))), starts, lambda a, s: F.struct(
+            a["x"]["is_token"].alias("is_token"), ((a["e"] <= a["x"]["start"]) & (s >= a["x"]["end"])).alias("free")))
+        free = F.filter(free, lambda f: f["is_token"])
+        marked = F.zip_with(tokens, free, lambda t, f: F.struct(t.alias("token"), f["free"].alias("free")))
+        return F.transform(F.filter(marked, lambda m: m["free"]), lambda m: m["token"])
+
+    return F.when(F.size(spans) == 0, tokens).otherwise(_let(both, kept_tokens))
 
 
 def _spans(text: Column, name: str, long_enough: str, pattern: str, group: int, least: int) -> Column:
@@ -250,10 +289,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.05, text: str = "text", keep:
         )
     )
     known = F.flatten(F.array(*(_placed(f"_{kind}", i, kind) for i, kind in enumerate(KNOWN))))
-    apart = F.filter(
-        "_other",
-        lambda o: ~F.exists(F.col("_known"), lambda k: (k["start"] < o["end"]) & (k["end"] > o["start"])),
-    )
+    apart = apart_from(F.col("_other"), F.col("_known"))
     coded = F.filter(apart, lambda o: _alphabet(F.rtrim(o["token"], F.lit("="))).isNotNull())
     counts = neighbour_counts(docs, text)
     tested = F.transform(
