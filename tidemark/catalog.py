@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.models import pooled
 from tidemark.operators import splits, stats
 from tidemark.plans import candle_features as cf
 from tidemark.plans import candle_models as cm
@@ -333,8 +334,9 @@ def _direction_model(spark: SparkSession, base: str):
 
 def ensemble_strategy(spark: SparkSession, base: str) -> DataFrame:
     """Allocations for the feed by a classifier and a regressor in fixed weights."""
-    scaled = _once(spark, base, "scaled return", lambda: fm.fit_scaled_return(panel(spark, base)))
-    return fm.ensemble_strategy(fm.feed_features(panel(spark, base), scoring(spark, base)), _direction_model(spark, base), scaled)
+    scaled = lambda: _once(spark, base, "scaled return", lambda: fm.fit_scaled_return(panel(spark, base)))
+    members = pooled.fit_together(spark, [lambda: _direction_model(spark, base), scaled])
+    return fm.ensemble_strategy(fm.feed_features(panel(spark, base), scoring(spark, base)), *members)
 
 
 def pooled_linear_allocations(spark: SparkSession, base: str) -> DataFrame:
