@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +63,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 _SHIPPED: set[int] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -71,14 +73,15 @@ def ship_package(spark: SparkSession) -> None:
     normally installed on executors or passed with ``--py-files``.  When workers cannot be
     assumed to have it, a zip of the package is added with ``addPyFile``.
     """
-    sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
-        return
     import shutil
 
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="tidemark-pkg-")
-    archive = shutil.make_archive(os.path.join(out_dir, "tidemark"), "zip", os.path.dirname(pkg_dir), "tidemark")
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    with _SHIPPING:  # models are fitted in several threads
+        if key in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        out_dir = tempfile.mkdtemp(prefix="tidemark-pkg-")
+        archive = shutil.make_archive(os.path.join(out_dir, "tidemark"), "zip", os.path.dirname(pkg_dir), "tidemark")
+        sc.addPyFile(archive)
+        _SHIPPED.add(key)
