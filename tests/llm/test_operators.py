@@ -72,6 +72,19 @@ def test_components(spark):
     path = [(i, i + 1) for i in range(20)] + [(100, 101), (7, 7)]
     found = components.connected_components(spark.createDataFrame(path, "a long, b long"))
     assert {r.node: r.label for r in found.collect()} == {**dict.fromkeys(range(21), 0), 100: 100, 101: 100}
+    assert components.connected_components(spark.createDataFrame([(7, 7)], "a long, b long")).isEmpty()
+
+
+def test_components_of_random_graphs(spark):
+    rng = random.Random(5)
+    edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(230)] + [(500, n) for n in range(501, 700)]
+    want = {n: n for pair in edges if pair[0] != pair[1] for n in pair}
+    for _ in want:
+        for a, b in edges:
+            if a != b:
+                want[a] = want[b] = min(want[a], want[b])
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert {r.node: r.label for r in found.collect()} == want
 
 
 def test_encoding_equals_the_library(spark):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.batches import text_slices
-from tidemark.llm.components import connected_components
+from tidemark.llm.components import connected_components, relabelled
 from tidemark.llm.tables import Stored
 from tidemark.llm.words import broadcast_if_small, kept
 
@@ -394,18 +394,21 @@ def _links_at(places: DataFrame, sets: DataFrame) -> DataFrame:
     return sets.join(rows, "set_id").groupBy("place", "x", "y").applyInArrow(_compared, "a long, b long")
 
 
-def _between_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs between different groups, with the labels ``label_a`` and ``label_b`` of their sets."""
     of = lambda key: labels.select(F.col("node").alias(key), F.col("label").alias(f"_{key}"))
     both = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    return both.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
+    both = both.select("a", "b", *(F.coalesce(f"_{key}", key).alias(f"label_{key}") for key in "ab"))
+    return both.where("label_a <> label_b")
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels of the groups after more links."""
-    links = kept(links)
-    if links.isEmpty():
+    """Labels of the groups after more links; only groups that links touch are searched again."""
+    between = kept(_with_labels(links, labels).select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct())
+    if between.isEmpty():
         return labels
-    return connected_components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(links))
+    merged = kept(connected_components(between))
+    return kept(relabelled(labels, merged).union(merged.join(labels, "node", "left_anti")))
 
 
 def grouped_sets(docs: DataFrame) -> DataFrame:
@@ -433,8 +436,8 @@ def grouped_sets(docs: DataFrame) -> DataFrame:
 
     # one partner for each set joins most groups; then only pairs between groups are left to compare
     first = kept(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
-    labels = connected_components(_verified(first, sets))
-    rest = _between_groups(pairs.join(first, ["a", "b"], "left_anti"), labels)
+    labels = kept(connected_components(_verified(first, sets)))
+    rest = _with_labels(pairs.join(first, ["a", "b"], "left_anti"), labels).select("a", "b")
     labels = _joined(labels, _verified(kept(rest), sets))
     costly = sets.join(broadcast_if_small(many), "set_id").dropDuplicates(["set_id"])
     places = _meeting_places(costly.mapInArrow(_unpacked, "set_id long, elements array<long>"), labels)
