@@ -27,7 +27,12 @@ from tidemark.sources import backfill
 from tidemark.sources import candles as cs
 from tidemark.sources import factors as fa
 from tidemark.sources import requests as rq
+from tidemark.sources.candle_store import CandleStore
 from tidemark.spec import CANDLES, FACTORS
+from tidemark.streaming.fs import subfolders
+
+#: Folder beside the landed tables with the stored daily candles, see ``python -m tidemark.jobs store``.
+CANDLE_STORE = "candle_store"
 
 
 def table(base: str, name: str) -> str:
@@ -35,7 +40,9 @@ def table(base: str, name: str) -> str:
 
 
 def candles(spark: SparkSession, base: str) -> DataFrame:
-    return cs.load_candles(spark, table(base, "candle_json"))
+    """The daily candles: from the candle store in the folder if there is one, else parsed from the landed rows."""
+    store = f"{base}/{CANDLE_STORE}"
+    return CandleStore(spark, store).read() if subfolders(spark, store, "delta") else candle_ingest(spark, base)
 
 
 def panel(spark: SparkSession, base: str) -> DataFrame:
@@ -50,7 +57,7 @@ def scoring(spark: SparkSession, base: str) -> DataFrame:
 
 
 def candle_ingest(spark: SparkSession, base: str) -> DataFrame:
-    return candles(spark, base)
+    return cs.load_candles(spark, table(base, "candle_json"))
 
 
 def candle_quarantine(spark: SparkSession, base: str) -> DataFrame:

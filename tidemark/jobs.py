@@ -1,6 +1,7 @@
 """Command-line jobs that run a plan end to end and write its outputs.
 
     python -m tidemark.jobs candles      --data DIR --out OUT   # candle table + quarantine
+    python -m tidemark.jobs store        --data DIR --out DIR   # add newly landed rows to the candle store
     python -m tidemark.jobs features     --data DIR --out OUT   # candle feature table
     python -m tidemark.jobs momentum     --data DIR --out OUT   # momentum ledger CSV + metrics JSON
     python -m tidemark.jobs backtest     --data DIR --out OUT   # model ledgers CSV + metrics JSON
@@ -30,6 +31,7 @@ from tidemark.plans import candle_models as cm
 from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources import sinks
 from tidemark.spec import CANDLES
+from tidemark.streaming.candles import start_candle_upsert
 
 
 def run_candles(spark: SparkSession, data: str, out: str) -> None:
@@ -37,6 +39,12 @@ def run_candles(spark: SparkSession, data: str, out: str) -> None:
     catalog.candle_quarantine(spark, data).write.mode("overwrite").parquet(f"{out}/quarantine")
 
 
+def run_store(spark: SparkSession, data: str, out: str) -> None:
+    """Bring the candle store in ``out`` up to date; jobs read it if it lies beside the landed tables."""
+    source, store = catalog.stream_source(data, "candle_json"), f"{out}/{catalog.CANDLE_STORE}"
+    start_candle_upsert(spark, source, store, f"{store}/checkpoint").awaitTermination()
+
+
 def run_features(spark: SparkSession, data: str, out: str) -> None:
     sinks.write_parquet_by(catalog.candle_features(spark, data), f"{out}/candle_features", ["market"])
 
@@ -94,6 +102,7 @@ def run_factor_models(spark: SparkSession, data: str, out: str) -> None:
 JOBS = {
     "factor_models": run_factor_models,
     "candles": run_candles,
+    "store": run_store,
     "features": run_features,
     "momentum": run_momentum,
     "backtest": run_backtest,

@@ -1,27 +1,22 @@
 """Keep the daily candle table current from a stream of landed candle rows.
 
-Each micro-batch is validated like batch ingest; its valid objects are reduced to the latest
-fetch per (market, date_kst) and merged into the stored table with the same ordering (later
-fetched_at, then larger page_id, then smaller position), so late rows apply whatever their
-delay and exact repeats change nothing.  The stored table is written as a snapshot per batch id
-(``snapshots/batch=<id>``) from the previous committed snapshot, which makes a replayed batch
-rewrite the same snapshot; of the snapshots this process wrote, only the latest two are kept.
-Rejected rows go to ``quarantine/batch=<id>``.
+Each micro-batch is validated like batch ingest.  Its valid objects go to a :class:`CandleStore`, which
+rewrites only the buckets of the markets that the batch brings; late rows apply whatever their delay, and
+exact repeats and replayed batches change nothing.  Rejected rows go to ``quarantine/batch=<id>``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.candles import CANDLE_COLUMNS, PRICE_COLUMNS, QUARANTINE_COLUMNS, classify, number_days
-from tidemark.streaming.fs import batch_path, committed_batches, remove_path
-
-# Snapshot folders written by this process, per table folder; only these are ever removed.
-_WRITTEN: dict[str, list[int]] = {}
-KEEP_SNAPSHOTS = 2
+from tidemark.sources.candle_store import CandleStore
+from tidemark.sources.candles import PRICE_COLUMNS, QUARANTINE_COLUMNS, classify
+from tidemark.streaming.fs import batch_path
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -36,31 +31,14 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
-STORED_COLUMNS = ["market", "date_kst", "fetched_at", "page_id", "neg_position", *PRICE_COLUMNS]
-
 
-def _best(rows: DataFrame) -> DataFrame:
-    pick = F.max(F.struct("fetched_at", "page_id", "neg_position", *PRICE_COLUMNS)).alias("b")
-    return rows.groupBy("market", "date_kst").agg(pick).select("market", "date_kst", "b.*")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str) -> None:
+def merge_batch(store: CandleStore, batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Merge one micro-batch of landed rows into the stored candle table and quarantine."""
     classified = classify(batch)
     valid = classified.filter(F.col("reason").isNull()).select(
         "market", "date_kst", "fetched_at", "page_id", (-F.col("position")).alias("neg_position"), *PRICE_COLUMNS
     )
-    snaps = [b for b in committed_batches(spark, f"{table_dir}/snapshots") if b < batch_id]
-    merged = valid
-    if snaps:
-        prev = spark.read.parquet(batch_path(f"{table_dir}/snapshots", snaps[-1])).select(*STORED_COLUMNS)
-        merged = prev.unionByName(valid)
-    _best(merged).write.mode("overwrite").parquet(batch_path(f"{table_dir}/snapshots", batch_id))
-    mine = _WRITTEN.setdefault(table_dir, [])
-    if batch_id not in mine:
-        mine.append(batch_id)
-    while len(mine) > KEEP_SNAPSHOTS:
-        remove_path(spark, batch_path(f"{table_dir}/snapshots", mine.pop(0)))
+    store.add(valid, batch_id)
     rejected = classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     rejected.write.mode("overwrite").parquet(batch_path(f"{table_dir}/quarantine", batch_id))
 
@@ -68,24 +46,23 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
 def start_candle_upsert(
     spark: SparkSession, source: str, table_dir: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the upsert stream over landed Parquet files at ``source``."""
+    """Start the upsert stream over landed Parquet files at ``source``.
+
+    A table and its checkpoint belong together: with a new checkpoint, begin a new table.
+    """
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, table_dir)).option("checkpointLocation", checkpoint)
+    store = CandleStore(spark, table_dir)
+    writer = stream.writeStream.foreachBatch(lambda df, bid: merge_batch(store, df, bid, table_dir)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def read_candle_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current candle table (latest committed snapshot) with date_id renumbered."""
-    snaps = committed_batches(spark, f"{table_dir}/snapshots")
-    if not snaps:
-        schema = T.StructType([T.StructField(c, {"market": T.StringType(), "date_kst": T.DateType(), "date_id": T.IntegerType()}.get(c, T.DoubleType())) for c in CANDLE_COLUMNS])
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(batch_path(f"{table_dir}/snapshots", snaps[-1]))
-    return number_days(rows.select("market", "date_kst", *PRICE_COLUMNS)).select(*CANDLE_COLUMNS)
+def read_candle_table(spark: SparkSession, table_dir: str, markets: Collection[str] | None = None) -> DataFrame:
+    """The current candle table, or that of some markets."""
+    return CandleStore(spark, table_dir).read(markets)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -25,6 +25,14 @@ def committed_batches(spark: SparkSession, root: str, prefix: str = "batch=") ->
     return sorted(out)
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def batch_path(root: str, batch_id: int, prefix: str = "batch=") -> str:
     return f"{root.rstrip('/')}/{prefix}{batch_id:010d}"
 
