@@ -25,6 +25,7 @@ CASES = [
     ("signal_quality", candle_sql.SIGNAL_QUALITY_SQL, ["market"]),
     ("momentum_ledger", candle_sql.MOMENTUM_LEDGER_SQL, ["market", "date_kst"]),
     ("momentum_backtest", candle_sql.MOMENTUM_BACKTEST_SQL, ["market"]),
+    ("momentum_live_replay", candle_sql.MOMENTUM_LIVE_REPLAY_SQL, ["market", "date_kst", "fetched_at"]),
     ("holdout_split", candle_sql.HOLDOUT_SPLIT_SQL, ["market", "date_kst"]),
     ("class_weights", candle_sql.CLASS_WEIGHTS_SQL, ["market", "y_cls"]),
     ("backtest_request_validation", candle_sql.BACKTEST_REQUEST_VALIDATION_SQL, ["run_id"]),
@@ -40,6 +41,7 @@ CASES = [
     ("impute_fill_values", factor_sql.IMPUTE_FILL_VALUES_SQL, ["series", "column_name"]),
     ("standardize_factors", factor_sql.STANDARDIZE_FACTORS_SQL, ["series", "date_id"]),
     ("momentum_vol_scale", factor_sql.MOMENTUM_VOL_SCALE_SQL, ["series"]),
+    ("lagged_targets", factor_sql.LAGGED_TARGETS_SQL, ["series", "date_id"]),
     ("performance_table", factor_sql.PERFORMANCE_TABLE_SQL, ["series", "leg"]),
     ("momentum_allocations", factor_sql.MOMENTUM_ALLOCATIONS_SQL, ["series", "date_id"]),
     ("allocation_rules", factor_sql.ALLOCATION_RULES_SQL, ["series", "date_id"]),

@@ -16,7 +16,7 @@ from tidemark.models import pooled
 from tidemark.operators import splits, stats
 from tidemark.plans import candle_features as cf
 from tidemark.plans import candle_models as cm
-from tidemark.plans import drift
+from tidemark.plans import drift, live_replay
 from tidemark.plans import factor_features as ff
 from tidemark.plans import factor_models as fm
 from tidemark.plans import factor_stats as fs
@@ -136,6 +136,11 @@ def momentum_backtest(spark: SparkSession, base: str) -> DataFrame:
     return mom.momentum_backtest(candles(spark, base))
 
 
+def momentum_live_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Momentum allocations as each live fetch would have given them, beside the final ones."""
+    return live_replay.momentum_live_replay(cs.classify(cs.read_landed(spark, table(base, "candle_json"))))
+
+
 # Candle splits and requests ----------------------------------------------------------------
 
 
@@ -224,6 +229,11 @@ def performance_table(spark: SparkSession, base: str) -> DataFrame:
     return fs.performance_table(panel(spark, base))
 
 
+def lagged_targets(spark: SparkSession, base: str) -> DataFrame:
+    """The panel's targets of the day before, as the scoring feed delivers them."""
+    return fs.lagged_targets(panel(spark, base))
+
+
 def correlation_report(spark: SparkSession, base: str) -> DataFrame:
     return fs.correlation_report(panel(spark, base))
 
@@ -346,6 +356,11 @@ def ensemble_strategy(spark: SparkSession, base: str) -> DataFrame:
     return fm.ensemble_strategy(fm.feed_features(panel(spark, base), scoring(spark, base)), *members)
 
 
+def factor_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Daily ledger of one direction classifier over the last fifth of every factor series."""
+    return fm.factor_backtest(panel(spark, base))
+
+
 def pooled_linear_allocations(spark: SparkSession, base: str) -> DataFrame:
     return fm.linear_allocations(panel(spark, base), scoring(spark, base))
 

@@ -9,6 +9,7 @@
     python -m tidemark.jobs requests     --data DIR --out OUT   # validated requests and their candles
     python -m tidemark.jobs correlations --data DIR --out OUT   # top 30 features + family means
     python -m tidemark.jobs submission   --data DIR --out OUT   # momentum and least-squares submissions
+    python -m tidemark.jobs factor_backtest --data DIR --out OUT  # classifier ledger, rolling risk, performance
     python -m tidemark.jobs factor_models --data DIR --out OUT  # top factors and walk-forward errors
 
 ``DIR`` holds the landed Parquet tables; ``OUT`` is a folder (local or shared storage).
@@ -19,6 +20,7 @@ from __future__ import annotations
 import argparse
 import os
 import sys
+import warnings
 
 if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 
 from tidemark import catalog
 from tidemark.plans import candle_models as cm
+from tidemark.plans import factor_models as fm
+from tidemark.plans import factor_stats as fs
 from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources import sinks
 from tidemark.spec import CANDLES
@@ -79,8 +83,6 @@ def run_requests(spark: SparkSession, data: str, out: str) -> None:
 
 
 def run_correlations(spark: SparkSession, data: str, out: str) -> None:
-    from tidemark.plans import factor_stats as fs
-
     ensure_checkpoint_dir(spark)
     report = fs.correlation_report(catalog.panel(spark, data)).checkpoint()
     report.filter(F.col("rank") <= 30).write.mode("overwrite").parquet(f"{out}/top_features")
@@ -93,6 +95,19 @@ def run_submission(spark: SparkSession, data: str, out: str) -> None:
     sinks.write_submission(catalog.ensemble_strategy(spark, data), f"{out}/ensemble_submission")
 
 
+def run_factor_backtest(spark: SparkSession, data: str, out: str) -> None:
+    """Ledger, 60-day risk and performance of both legs; warns of series whose benchmark hardly moves."""
+    ensure_checkpoint_dir(spark)
+    ledger = catalog.factor_backtest(spark, data).checkpoint()
+    ledger.write.mode("overwrite").parquet(f"{out}/factor_ledger")
+    fm.rolling_ledger_risk(ledger).write.mode("overwrite").parquet(f"{out}/factor_rolling_risk")
+    legs = ledger.select("series", "date_id", F.col("allocation").alias("a"), F.col("bench_return").alias("b"))
+    fs.leg_performance(legs).write.mode("overwrite").parquet(f"{out}/factor_performance")
+    flat = ledger.groupBy("series").agg(F.stddev_samp("bench_return").alias("deviation")).where(F.col("deviation") < fs.FLAT_STD)
+    if count := flat.count():
+        warnings.warn(f"{count} series have a benchmark that hardly moves, such as {flat.first().series}", stacklevel=2)
+
+
 def run_factor_models(spark: SparkSession, data: str, out: str) -> None:
     """The 30 most important factors and the walk-forward errors."""
     catalog.pooled_factor_importance(spark, data).filter(F.col("rank") <= 30).write.mode("overwrite").parquet(f"{out}/top_importances")
@@ -100,6 +115,7 @@ def run_factor_models(spark: SparkSession, data: str, out: str) -> None:
 
 
 JOBS = {
+    "factor_backtest": run_factor_backtest,
     "factor_models": run_factor_models,
     "candles": run_candles,
     "store": run_store,

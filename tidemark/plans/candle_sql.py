@@ -196,3 +196,22 @@ SELECT v.run_id, c.market, c.date_kst, c.open, c.high, c.low, c.close, c.volume,
   CAST(row_number() OVER (PARTITION BY v.run_id ORDER BY c.date_kst) - 1 AS BIGINT) AS date_id
 FROM val v JOIN candles c ON c.market = v.market AND c.date_kst BETWEEN v.s AND v.e
 WHERE v.status IN ('ok', 'too_short')"""
+
+
+def _dead_zone(r: str) -> str:
+    return f"CASE WHEN {r} IS NULL THEN NULL WHEN abs({r}) < 0.0005 THEN 1.0 ELSE least(greatest(1 + 50 * {r}, 0.0), 2.0) END"
+
+
+MOMENTUM_LIVE_REPLAY_SQL = RETURNS_CTE + f""",
+asked AS (SELECT DISTINCT market, date_kst, fetched_at FROM valid
+  WHERE epoch_us(CAST(fetched_at AS TIMESTAMP)) < epoch_us(CAST(date_kst + INTERVAL 1 DAY AS TIMESTAMP))),
+known AS (SELECT a.market, a.date_kst, a.fetched_at, v.date_kst AS day, v.close
+  FROM asked a JOIN valid v ON v.market = a.market AND v.date_kst <= a.date_kst AND v.fetched_at <= a.fetched_at
+  QUALIFY row_number() OVER (PARTITION BY a.market, a.date_kst, a.fetched_at, v.date_kst
+    ORDER BY v.fetched_at DESC, v.page_id DESC, v.position ASC) = 1),
+two AS (SELECT market, date_kst, fetched_at, day,
+    close / nullif(lag(close) OVER (PARTITION BY market, date_kst, fetched_at ORDER BY day), 0) - 1 AS live_ret FROM known),
+n AS (SELECT market, date_kst, ret_1, lead(ret_1) OVER (PARTITION BY market ORDER BY date_kst) AS bench_next FROM r)
+SELECT market, date_kst, fetched_at, live_ret, ret_1 AS final_ret, bench_next,
+  {_dead_zone('live_ret')} AS live_allocation, {_dead_zone('ret_1')} AS final_allocation
+FROM two JOIN n USING (market, date_kst) WHERE day = date_kst"""

@@ -161,6 +161,10 @@ MOMENTUM_VOL_SCALE_SQL = MOMENTUM_LEG_CTE + """SELECT series, CAST(count(*) AS B
   CASE WHEN stddev_pop(b) = 0 OR stddev_pop(a * b) = 0 THEN 1.0 ELSE least(1.0, 1.2 * stddev_pop(b) / stddev_pop(a * b)) END AS vol_scale
 FROM leg GROUP BY series"""
 
+LAGGED_TARGETS_SQL = PANEL_CTE + """SELECT series, date_id, lag(forward_returns) OVER w AS lagged_forward_returns,
+  lag(risk_free_rate) OVER w AS lagged_risk_free_rate, lag(market_forward_excess_returns) OVER w AS lagged_market_forward_excess_returns
+FROM fi WINDOW w AS (PARTITION BY series ORDER BY date_id)"""
+
 PERFORMANCE_TABLE_SQL = MOMENTUM_LEG_CTE + """, legs AS (
   SELECT series, date_id, 'benchmark' AS leg, b AS r FROM leg UNION ALL SELECT series, date_id, 'strategy', a * b FROM leg),
 eq AS (SELECT *, product(1 + r) OVER c AS equity FROM legs

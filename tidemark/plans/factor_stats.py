@@ -181,9 +181,22 @@ def vol_scale(rows: DataFrame, ratio: float = 1.2) -> DataFrame:
     return agg.select("series", "n_rows", "std_bench", "std_strat", scale.alias("vol_scale"))
 
 
+def lagged_targets(panel: DataFrame) -> DataFrame:
+    """The three targets of each series' previous row, under the names that the scoring feed gives them.
+
+    The panel lacks these columns; with them, a model can learn from what the feed will offer.
+    """
+    lagged = [F.lag(c, 1).over(FACTORS.window()).alias(f"lagged_{c}") for c in ("forward_returns", "risk_free_rate", TARGET)]
+    return panel.select("series", "date_id", *lagged)
+
+
 def performance_table(panel: DataFrame, periods: float = 252.0) -> DataFrame:
     """Growth rate, volatility, Sharpe and max drawdown (<= 0) of buy-and-hold and momentum per series."""
-    rows = _momentum_leg(panel)
+    return leg_performance(_momentum_leg(panel), periods)
+
+
+def leg_performance(rows: DataFrame, periods: float = 252.0) -> DataFrame:
+    """The same figures for any strategy: rows hold its allocations ``a`` and benchmark returns ``b``."""
     legs = rows.select(
         "series",
         "date_id",
