@@ -26,6 +26,7 @@ CASES = [
     ("momentum_ledger", candle_sql.MOMENTUM_LEDGER_SQL, ["market", "date_kst"]),
     ("momentum_backtest", candle_sql.MOMENTUM_BACKTEST_SQL, ["market"]),
     ("momentum_live_replay", candle_sql.MOMENTUM_LIVE_REPLAY_SQL, ["market", "date_kst", "fetched_at"]),
+    ("timing_significance", candle_sql.TIMING_SIGNIFICANCE_SQL, ["market"]),
     ("holdout_split", candle_sql.HOLDOUT_SPLIT_SQL, ["market", "date_kst"]),
     ("class_weights", candle_sql.CLASS_WEIGHTS_SQL, ["market", "y_cls"]),
     ("backtest_request_validation", candle_sql.BACKTEST_REQUEST_VALIDATION_SQL, ["run_id"]),

@@ -16,7 +16,7 @@ from tidemark.models import pooled
 from tidemark.operators import splits, stats
 from tidemark.plans import candle_features as cf
 from tidemark.plans import candle_models as cm
-from tidemark.plans import drift, live_replay
+from tidemark.plans import drift, live_replay, timing
 from tidemark.plans import factor_features as ff
 from tidemark.plans import factor_models as fm
 from tidemark.plans import factor_stats as fs
@@ -136,6 +136,11 @@ def momentum_backtest(spark: SparkSession, base: str) -> DataFrame:
     return mom.momentum_backtest(candles(spark, base))
 
 
+def timing_significance(spark: SparkSession, base: str) -> DataFrame:
+    """Whether momentum's timing beats luck, per market."""
+    return timing.timing_significance(momentum_ledger(spark, base))
+
+
 def momentum_live_replay(spark: SparkSession, base: str) -> DataFrame:
     """Momentum allocations as each live fetch would have given them, beside the final ones."""
     return live_replay.momentum_live_replay(cs.classify(cs.read_landed(spark, table(base, "candle_json"))))

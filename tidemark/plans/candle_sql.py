@@ -215,3 +215,15 @@ n AS (SELECT market, date_kst, ret_1, lead(ret_1) OVER (PARTITION BY market ORDE
 SELECT market, date_kst, fetched_at, live_ret, ret_1 AS final_ret, bench_next,
   {_dead_zone('live_ret')} AS live_allocation, {_dead_zone('ret_1')} AS final_allocation
 FROM two JOIN n USING (market, date_kst) WHERE day = date_kst"""
+
+TIMING_SIGNIFICANCE_SQL = f"""WITH ledger AS ({MOMENTUM_LEDGER_SQL}),
+d AS (SELECT market, row_number() OVER (PARTITION BY market ORDER BY date_kst) - 1 AS i, count(*) OVER (PARTITION BY market) AS n,
+    allocation_raw AS a, bench_ret_next AS b FROM ledger),
+m AS (SELECT x.market, (y.i - x.i + x.n) % x.n AS s, avg(y.a * x.b) AS ret, avg(abs(x.b)) AS size
+  FROM d x JOIN d y USING (market) GROUP BY ALL),
+real AS (SELECT market, ret AS mean_ret, size FROM m WHERE s = 0),
+q AS (SELECT market, count(*) AS n_days, max(mean_ret) AS mean_ret, avg(ret) AS mean_luck,
+    count(*) FILTER (WHERE ret >= mean_ret - 1e-9 * real.size) / count(*) AS p_value FROM m JOIN real USING (market) GROUP BY market),
+c AS (SELECT *, p_value * (SELECT count(*) FROM q) / count(*) OVER (ORDER BY p_value) AS rate FROM q)
+SELECT market, n_days, mean_ret, mean_luck, p_value,
+  min(rate) OVER (ORDER BY p_value RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS q_value FROM c"""
