@@ -2,15 +2,18 @@
 
 import datetime as dt
 import glob
+import json
 import os
 import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark import catalog, jobs
 from tidemark.sources import candle_store
 from tidemark.sources.candle_store import STORED, CandleStore
+from tidemark.streaming import candles as stream
 
 
 @pytest.fixture
@@ -75,3 +78,20 @@ def test_jobs_read_the_store(spark, small):
     got = catalog.candles(spark, folder).select(want.columns)
     assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
     assert catalog.market_health(spark, folder).exceptAll(catalog.market_health(spark, small)).isEmpty()
+
+
+def test_a_stream_batch_is_parsed_once(spark, monkeypatch):
+    """Table and quarantine are both written from the same validated rows."""
+    plain, seen = stream.classify, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda reason: (seen.add(1), reason)[1], "string").asNondeterministic()
+    monkeypatch.setattr(stream, "classify", lambda rows: plain(rows).withColumn("reason", counted("reason")))
+    names = ("opening_price", "high_price", "low_price", "trade_price", "candle_acc_trade_volume", "candle_acc_trade_price")
+    good = json.dumps({"market": "KRW-A", "candle_date_time_kst": "2024-01-01T09:00:00"} | dict.fromkeys(names, 1.5))
+    at = dt.datetime(2024, 1, 2)
+    # the second payload is cut short on purpose
+    rows = [(1, i, "KRW-A", None, at, at, 200, payload) for i, payload in enumerate([good, good[:40]])]
+    folder = tempfile.mkdtemp()
+    stream.merge_batch(CandleStore(spark, folder), spark.createDataFrame(rows, stream.LANDED_SCHEMA), 0, folder)
+    assert [r.close for r in stream.read_candle_table(spark, folder).collect()] == [1.5]
+    assert [(r.reason, r.payload) for r in stream.read_quarantine(spark, folder).collect()] == [("unparsable", good[:40])]
+    assert seen.value == 2

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,13 +35,18 @@ LANDED_SCHEMA = T.StructType(
 
 def merge_batch(store: CandleStore, batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Merge one micro-batch of landed rows into the stored candle table and quarantine."""
-    classified = classify(batch)
-    valid = classified.filter(F.col("reason").isNull()).select(
-        "market", "date_kst", "fetched_at", "page_id", (-F.col("position")).alias("neg_position"), *PRICE_COLUMNS
-    )
-    store.add(valid, batch_id)
-    rejected = classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    rejected.write.mode("overwrite").parquet(batch_path(f"{table_dir}/quarantine", batch_id))
+    keep = ["reason", "market", "date_kst", "fetched_at", "page_id", "position", "market_req", "http_status", *PRICE_COLUMNS]
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")  # only quarantine keeps it
+    classified = classify(batch).select(*keep, payload).persist(StorageLevel.MEMORY_AND_DISK)  # both writes read it
+    try:
+        valid = classified.filter(F.col("reason").isNull()).select(
+            "market", "date_kst", "fetched_at", "page_id", (-F.col("position")).alias("neg_position"), *PRICE_COLUMNS
+        )
+        store.add(valid, batch_id)
+        rejected = classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        rejected.write.mode("overwrite").parquet(batch_path(f"{table_dir}/quarantine", batch_id))
+    finally:
+        classified.unpersist()
 
 
 def start_candle_upsert(
