@@ -4,7 +4,10 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tidemark.operators.schema import align_columns, select_features
+from tidemark.sources import candles
 from tidemark.sources.candles import ingest, landed_from_pages
 
 
@@ -34,3 +37,20 @@ def test_select_and_align(spark):
     out = align_columns(df, ["series"], ["E1", "M1", "P1"])
     assert out.columns == ["series", "E1", "M1", "P1"]
     assert out.first().P1 == 0.0
+
+
+def test_whole_schemas_accept_only_what_single_fields_accept(spark):
+    """Most rows are accepted by their schema alone; nested, quoted and reordered fields must not mislead it."""
+    number = ("opening_price", "high_price", "low_price", "trade_price", "candle_acc_trade_volume", "candle_acc_trade_price")
+    good = {"market": "KRW-A", "candle_date_time_kst": "2024-01-01T09:00:00"} | dict.fromkeys(number, 1.25)
+    without = {k: v for k, v in good.items() if k != "market"}
+    cases = [
+        (good, None, True), (good | {"low_price": 3, "high_price": 1e300, "zz": None}, None, True), (good | {"more": [1]}, None, False),
+        (without | {"a": {"market": "KRW-A"}}, "missing_field", False), (without | {"a: BIGINT, market": "x"}, "missing_field", False),
+        (good | {"low_price": "3"}, "bad_type", False), (good | {"market": None}, "missing_field", False), ([good], "unparsable", False),
+    ]
+    df = spark.createDataFrame([(i, json.dumps(c[0])) for i, c in enumerate(cases)], "i int, payload string")
+    parsed = F.try_parse_json("payload")
+    short = F.coalesce(F.schema_of_variant(parsed).rlike(candles._plain_candle_schema()), F.lit(False))
+    found = df.select(candles.rejection_reason(F.col("payload"), F.lit(200)), short).collect()
+    assert [tuple(r) for r in found] == [c[1:] for c in cases]
