@@ -35,7 +35,7 @@ RUN = 5
 FEW = 16
 MIX, MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 KEY_BYTES = 5
-TEXT_SLICE = 8 << 20
+TEXT_SLICE = 2 << 20
 #: Costly sets are compared in blocks of so many by so many.
 BLOCK = 2000
 
