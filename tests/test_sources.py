@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tidemark import catalog
 from tidemark.operators.schema import align_columns, select_features
 from tidemark.sources import candles
 from tidemark.sources.candles import ingest, landed_from_pages
@@ -54,3 +55,9 @@ def test_whole_schemas_accept_only_what_single_fields_accept(spark):
     short = F.coalesce(F.schema_of_variant(parsed).rlike(candles._plain_candle_schema()), F.lit(False))
     found = df.select(candles.rejection_reason(F.col("payload"), F.lit(200)), short).collect()
     assert [tuple(r) for r in found] == [c[1:] for c in cases]
+
+
+def test_requests_parse_landed_candles_once(spark, small):
+    """Validation and the cut histories read stored candles, not the landed JSON each on their own."""
+    for job in (catalog.request_candles, catalog.backtest_request_validation):
+        assert "candle_json" not in str(job(spark, small).inputFiles()) and "parseJson" not in job(spark, small)._jdf.queryExecution().executedPlan().toString()
