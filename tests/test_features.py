@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import catalog
-from tidemark.plans.candle_features import EMA_COLUMNS, FEATURE_COLUMNS, candle_features
+from tidemark.operators.windows import trailing_values
+from tidemark.plans.candle_features import EMA_COLUMNS, FEATURE_COLUMNS, candle_features, candle_rolling
 from tidemark.plans.factor_features import FEATURE_COLUMNS as FACTOR_FEATURES
 from tidemark.plans.factor_features import factor_features
 from tidemark.sources.factors import FACTOR_COLUMNS
@@ -77,6 +78,25 @@ def test_candle_ema_matches_recurrence(spark, small):
     assert set(EMA_COLUMNS) <= set(feats.columns)
 
 
+def test_trailing_values_match_each_window():
+    xs = pd.Series([3.0, 3.0, 3.0, np.nan, 0.1, 0.1, 0.1, 7.5, np.nan, np.nan, np.nan, -2.0])
+    for full in (True, False):
+        for how, least in (("mean", 1), ("std", 2)):
+            got = trailing_values(xs, 3, how, full)
+            for i, value in enumerate(got):
+                window = xs[max(0, i - 2) : i + 1].dropna()
+                defined = len(window) >= (3 if full else least)
+                assert value == pytest.approx(getattr(window, how)()) if defined else np.isnan(value)
+            assert how == "mean" or got[2] == got[6] == 0
+
+
+def test_rolling_statistics_need_no_frames(spark):
+    """Whole series are averaged at once: no plan adds up the window of every row anew."""
+    for table in (candle_features(made_up_candles(spark, 5)), candle_rolling(made_up_candles(spark, 5))):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "avg(" not in plan and "stddev" not in plan
+
+
 def test_factor_features_shape(spark, small):
     panel = catalog.panel(spark, small)
     feats = factor_features(panel)
