@@ -8,8 +8,8 @@ the pairs (M1, M2) ... (I1, I2) the difference and the shifted ratio a / (b' + 1
 Analysis form (``analysis_features``, for correlation ranking): the same names, but trailing
 statistics need full windows and ratios use the filled divisor a / coalesce(nullif(b, 0), 1e-6).
 
-All windows share ``partitionBy(series).orderBy(date_id)``; exponential means run in one
-grouped pandas pass on that clustering.  A series spans at most the panel's fixed date range,
+Lags share ``partitionBy(series).orderBy(date_id)``; trailing statistics and exponential means run
+in one grouped pandas pass on that clustering.  A series spans at most the panel's fixed date range,
 so each group is bounded.
 """
 
@@ -19,14 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import day_of_cycle
-from tidemark.operators.windows import (
-    lag,
-    rolling_mean_full,
-    rolling_mean_partial,
-    rolling_std_full,
-    rolling_std_partial,
-    with_ema,
-)
+from tidemark.operators.windows import Trailing, lag, with_ema
 from tidemark.sources.factors import FACTOR_COLUMNS
 from tidemark.spec import FACTORS, SeriesSpec
 
@@ -71,15 +64,8 @@ def pair_columns(form: str = "model") -> list:
     return out
 
 
-def _window_columns(spec: SeriesSpec, full: bool) -> list:
-    mean = rolling_mean_full if full else rolling_mean_partial
-    std = rolling_std_full if full else rolling_std_partial
-    out = []
-    for b in BASES:
-        out += [lag(spec, b, k).alias(f"{b}_lag_{k}") for k in FACTOR_LAGS]
-        for w in FACTOR_WINDOWS:
-            out += [mean(spec, b, w).alias(f"{b}_roll_mean_{w}"), std(spec, b, w).alias(f"{b}_roll_std_{w}")]
-    return out
+def _trailing_specs(full: bool) -> list[Trailing]:
+    return [Trailing(b, w, how, full, f"{b}_roll_{how}_{w}") for b in BASES for w in FACTOR_WINDOWS for how in ("mean", "std")]
 
 
 def _ema_specs() -> list[tuple[str, int, str]]:
@@ -93,10 +79,10 @@ def _features(rows: DataFrame, keep: list[str], full: bool, form: str, spec: Ser
         *extra,
         *FACTOR_COLUMNS,
         day_of_cycle(spec.order).alias("day_of_cycle"),
-        *_window_columns(spec, full),
+        *[lag(spec, b, k).alias(f"{b}_lag_{k}") for b in BASES for k in FACTOR_LAGS],
         *pair_columns(form),
     )
-    with_means = with_ema(windowed, spec, _ema_specs())
+    with_means = with_ema(windowed, spec, _ema_specs(), _trailing_specs(full))
     return with_means.select(*spec.cols, *extra, *FEATURE_COLUMNS)
 
 
